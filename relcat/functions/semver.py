@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from relcat.functions.expr import let
 from relcat.functions.tags import SEMVER
 
 _NUM = r"(?:\*|[xX]|0|[1-9][0-9]*)"
@@ -47,16 +48,25 @@ def _num(text: Column) -> Column:
     return F.when(~text.isin("", "*", "x", "X"), text.try_cast("bigint"))
 
 
-def _comparator_bounds(c: Column) -> Column:
-    """Primitive bounds of one comparator string (already trimmed and validated)."""
+def _comparator_parts(c: Column) -> Column:
+    """op, major, minor, patch (NULL when absent or a wildcard) and pre of a comparator."""
     op_text = F.regexp_extract(c, COMPARATOR, 1)
     ms, mis, ps = (F.regexp_extract(c, COMPARATOR, i) for i in (2, 3, 4))
-    pre = F.regexp_extract(c, COMPARATOR, 5)
     wildcard = ms.isin("*", "x", "X") | mis.isin("*", "x", "X") | ps.isin("*", "x", "X")
     op = (F.when(op_text != "", op_text)
            .when(wildcard, F.lit("="))
            .otherwise(F.lit("^")))
-    M, m, p = _num(ms), _num(mis), _num(ps)
+    return F.struct(op.alias("op"), _num(ms).alias("major"), _num(mis).alias("minor"),
+                    _num(ps).alias("patch"), F.regexp_extract(c, COMPARATOR, 5).alias("pre"))
+
+
+def _comparator_bounds(c: Column) -> Column:
+    """Primitive bounds of one comparator string (already trimmed and validated)."""
+    return let(_comparator_parts(c), _bounds_of)
+
+
+def _bounds_of(s: Column) -> Column:
+    op, M, m, p, pre = s["op"], s["major"], s["minor"], s["patch"], s["pre"]
     has_p, has_m, has_M = p.isNotNull(), m.isNotNull(), M.isNotNull()
 
     def by_precision(full, minor_only, major_only):
@@ -179,10 +189,10 @@ def version_cmp(v: Column, b: Column) -> Column:
 def satisfies(version: Column, requirement: Column) -> Column:
     """Whether a parsed version satisfies a parsed requirement (both non-NULL)."""
     def holds(b):
-        c = version_cmp(version, b)
-        return (F.when(b["op"] == "=", c == 0).when(b["op"] == ">", c > 0)
-                 .when(b["op"] == ">=", c >= 0).when(b["op"] == "<", c < 0)
-                 .otherwise(c <= 0))
+        return let(version_cmp(version, b), lambda c: (
+            F.when(b["op"] == "=", c == 0).when(b["op"] == ">", c > 0)
+             .when(b["op"] == ">=", c >= 0).when(b["op"] == "<", c < 0)
+             .otherwise(c <= 0)))
     all_bounds = F.forall(requirement["bounds"], holds)
     pre_ok = (version["pre"] == "") | F.exists(
         requirement["pre_triples"],
@@ -197,6 +207,6 @@ def keep_version(version_text: Column, requirement: Column) -> Column:
     A NULL range, a NULL version or one that is not strict semver (``nightly``, ``0.7``)
     is kept.
     """
-    parsed = parse_semver(version_text)
-    return F.when(requirement.isNull() | parsed.isNull(), True).otherwise(
-        F.coalesce(satisfies(parsed, requirement), F.lit(True)))
+    return let(parse_semver(version_text), lambda parsed: F.when(
+        requirement.isNull() | parsed.isNull(), True).otherwise(
+        F.coalesce(satisfies(parsed, requirement), F.lit(True))))
