@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from relcat.functions.expr import let
+
 _H = "[0-9A-F]"
 # ModRM byte with its SIB byte and displacement, by addressing mode.
 MODRM = ("(?:[C-F]" + _H
@@ -104,23 +106,28 @@ def _to_i32(v: Column) -> Column:
 
 def x86_constant(code: Column) -> Column:
     """Constant in the return register before the first ``ret`` (x86-64), or NULL."""
-    h = F.hex(code)
-    matched = h.rlike(X86_BEFORE_RET)
+    return let(F.hex(code), _x86_from_hex)
+
+
+def _x86_from_hex(h: Column) -> Column:
     prefix = F.regexp_extract(h, X86_BEFORE_RET, 1)
     tokens = F.regexp_extract_all(prefix, F.lit("(" + X86_INSN + ")"), 1)
     setter_any = "^(?:" + "|".join(X86_SETTERS.values()) + ")$"
-    last = F.try_element_at(F.filter(tokens, lambda t: t.rlike(setter_any)), F.lit(-1))
+    last_setter = F.try_element_at(F.filter(tokens, lambda t: t.rlike(setter_any)), F.lit(-1))
 
-    def imm(kind, n_bytes):
-        pat = "^" + X86_SETTERS[kind] + "$"
-        return F.when(last.rlike(pat), _le_hex_to_long(F.regexp_extract(last, pat, 1), n_bytes))
+    def decode(last):
+        def imm(kind, n_bytes):
+            pat = "^" + X86_SETTERS[kind] + "$"
+            return F.when(last.rlike(pat), _le_hex_to_long(F.regexp_extract(last, pat, 1), n_bytes))
 
-    value = F.coalesce(
-        imm("imm32", 4), imm("imm64", 4), imm("c7imm32", 4),
-        imm("imm16", 2), imm("c7imm16", 2), imm("imm8", 1), imm("c6imm8", 1),
-        F.when(last.rlike("^" + X86_SETTERS["xor"] + "$"), F.lit(0).cast("bigint")),
-    )
-    return F.when(matched & last.isNotNull(), _to_i32(value))
+        value = F.coalesce(
+            imm("imm32", 4), imm("imm64", 4), imm("c7imm32", 4),
+            imm("imm16", 2), imm("c7imm16", 2), imm("imm8", 1), imm("c6imm8", 1),
+            F.when(last.rlike("^" + X86_SETTERS["xor"] + "$"), F.lit(0).cast("bigint")),
+        )
+        return F.when(last.isNotNull(), _to_i32(value))
+
+    return F.when(h.rlike(X86_BEFORE_RET), let(last_setter, decode))
 
 
 def _word(h: Column, i: Column) -> Column:
@@ -132,28 +139,37 @@ def _word(h: Column, i: Column) -> Column:
 
 def arm64_constant(code: Column) -> Column:
     """Constant in w0/x0 before the first ``ret`` (ARM64), or NULL."""
-    h = F.hex(code)
+    return let(F.hex(code), _arm64_from_hex)
+
+
+def _arm64_from_hex(h: Column) -> Column:
     n_words = F.floor(F.length(h) / 8).cast("int")
     words = F.transform(F.sequence(F.lit(1), F.greatest(n_words, F.lit(1))),
                         lambda i: _word(h, i))
+
     def is_ret(w):
         return w.bitwiseAND(F.lit(0xFFFFFC1F)) == F.lit(0xD65F0000)
 
-    ret_pos = F.array_position(F.transform(words, is_ret), True)
-    before = F.slice(words, 1, F.greatest(ret_pos - 1, F.lit(0)).cast("int"))
-
     def movewide(w, opc):
         return w.bitwiseAND(F.lit(0x7F80001F)) == F.lit(opc)
 
-    writes = F.filter(before, lambda w: movewide(w, 0x52800000) | movewide(w, 0x12800000))
-    last = F.try_element_at(writes, F.lit(-1))
-    imm16 = F.shiftright(last, 5).bitwiseAND(F.lit(0xFFFF))
-    hw = F.shiftright(last, 21).bitwiseAND(F.lit(3))
-    # only the low 32 bits are reported, so shifts by 32 or 48 leave zero there
-    low32 = F.when(hw == 0, imm16).when(hw == 1, imm16 * 65536).otherwise(F.lit(0).cast("bigint"))
-    value = F.when(movewide(last, 0x12800000), F.lit(0xFFFFFFFF) - low32).otherwise(low32)
-    usable = (F.length(h) >= 16) & (ret_pos > 0) & last.isNotNull()
-    return F.when(usable, _to_i32(value))
+    def decode(ws):
+        ret_pos = F.array_position(F.transform(ws, is_ret), True)
+        before = F.slice(ws, 1, F.greatest(ret_pos - 1, F.lit(0)).cast("int"))
+        writes = F.filter(before, lambda w: movewide(w, 0x52800000) | movewide(w, 0x12800000))
+        last_write = F.try_element_at(writes, F.lit(-1))
+
+        def value_of(last):
+            imm16 = F.shiftright(last, 5).bitwiseAND(F.lit(0xFFFF))
+            hw = F.shiftright(last, 21).bitwiseAND(F.lit(3))
+            # only the low 32 bits are reported, so shifts by 32 or 48 leave zero there
+            low32 = F.when(hw == 0, imm16).when(hw == 1, imm16 * 65536).otherwise(F.lit(0).cast("bigint"))
+            value = F.when(movewide(last, 0x12800000), F.lit(0xFFFFFFFF) - low32).otherwise(low32)
+            return F.when(last.isNotNull(), _to_i32(value))
+
+        return F.when(ret_pos > 0, let(last_write, value_of))
+
+    return F.when(F.length(h) >= 16, let(words, decode))
 
 
 def constant_return(machine: Column, code: Column) -> Column:

@@ -146,34 +146,46 @@ def mark_latest(df: DataFrame, latest: DataFrame) -> DataFrame:
     return flagged.select(*cols)
 
 
-def release_rollup(libraries: DataFrame) -> DataFrame:
-    """Per release: sorted distinct OS and arch sets and the universal-binary facts."""
+def _rollup_columns():
     universal = F.size("arch") > 1
-    return libraries.groupBy("name", "release_tag").agg(
+    return [
         F.array_sort(F.collect_set("os")).alias("os"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("arch")))).alias("arch"),
         F.coalesce(F.bool_or(universal), F.lit(False)).alias("has_universal_binary"),
         F.collect_set(F.when(universal, F.col("arch"))).alias("_uarch"),
-    ).select(
+    ]
+
+
+def _universal_archs():
+    return F.when(F.size("_uarch") > 0, F.array_sort(F.array_distinct(F.flatten("_uarch"))))
+
+
+def release_rollup(libraries: DataFrame) -> DataFrame:
+    """Per release: sorted distinct OS and arch sets and the universal-binary facts.
+
+    The sets are collected per release from distinct values only, so they stay as small
+    as the platform lists however many libraries a release has.
+    """
+    return libraries.groupBy("name", "release_tag").agg(*_rollup_columns()).select(
         "name", "release_tag", "os", "arch", "has_universal_binary",
-        F.when(F.size("_uarch") > 0, F.array_sort(F.array_distinct(F.flatten("_uarch"))))
-         .alias("universal_binary_archs"),
-    )
+        _universal_archs().alias("universal_binary_archs"))
 
 
 def releases_table(libraries: DataFrame) -> DataFrame:
-    """Catalogue releases from library facts (before the latest flag is applied)."""
-    rolled = release_rollup(libraries)
-    meta = libraries.groupBy("name", "release_tag").agg(
-        F.first("version").alias("version"),
+    """Catalogue releases from library facts (before the latest flag is applied).
+
+    One aggregation: the key's version, the release date and URL (equal on every row of
+    a release) and the platform rollup.
+    """
+    out = libraries.groupBy("name", "release_tag").agg(
+        F.min("version").alias("version"),
         F.max("published_date").alias("published_date"),
         F.max("html_url").alias("release_url"),
-    )
-    out = rolled.join(meta, ["name", "release_tag"], "inner")
+        *_rollup_columns())
     return out.select(
         "name", "release_tag", "version", "published_date",
         F.coalesce(F.col("release_url"), F.lit("")).alias("release_url"),
-        "os", "arch", "has_universal_binary", "universal_binary_archs",
+        "os", "arch", "has_universal_binary", _universal_archs().alias("universal_binary_archs"),
         F.lit(False).alias("is_latest"),
         tags.is_prerelease(F.col("version")).alias("is_prerelease"),
     )

@@ -25,6 +25,7 @@ from relcat.functions import assets, tags
 from relcat.operators import language as lang_ops
 from relcat.operators import links, releases, symbols
 from relcat.sources import listings, registry, store
+from relcat.session import checkpoint_dir
 from relcat.sources.tables import Inputs
 
 # Date given to releases without a usable publication date. Undated releases then rank
@@ -47,12 +48,26 @@ class CatalogBuild:
 
     def __init__(self, spark: SparkSession, folder: str, *, as_of: str = DEFAULT_AS_OF,
                  prefixes=symbols.DEFAULT_PREFIXES, driver: str | None = None,
-                 inputs: Inputs | None = None):
+                 inputs: Inputs | None = None, materialize: bool = True):
         self.spark = spark
         self.inputs = inputs or Inputs(spark, folder)
         self.as_of = as_of
         self.prefixes = tuple(prefixes or ())
         self.driver = driver
+        self.materialize = materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+        The library rows feed every table and report; without the cut each consumer
+        would repeat the scans, classification and joins behind them, and the plan of a
+        late table would hold many copies of that work. A lost executor then only
+        repeats the stages after the cut.
+        """
+        if not self.materialize:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # ---- registry ---------------------------------------------------------------------
 
@@ -87,8 +102,7 @@ class CatalogBuild:
 
     @cached_property
     def scanned(self) -> DataFrame:
-        files = self.inputs.artifact_files.join(self.registry.select("name"), "name", "left_semi")
-        return store.scan_artifacts(files)
+        return store.scan_artifacts(self.inputs.artifact_files)
 
     @cached_property
     def metadata(self) -> DataFrame:
@@ -139,13 +153,13 @@ class CatalogBuild:
         libs = self.versioned.where(assets.is_openable(F.col("file_format"))).join(
             self.unpacked, "artifact_sha256", "inner")
         libs = libs.join(self.asset_urls, ["name", "source_id", "release_tag", "artifact_name"], "left")
-        return libs.select(
+        return self._cut(libs.select(
             "file_id", "name", "source_id", "release_tag", "version",
             F.coalesce(F.col("published_at"), F.lit(self.as_of).cast("timestamp")).alias("published_date"),
             "os", "arch", "library_name", "library_size_bytes", "library_sha256",
             "artifact_name", F.coalesce(F.col("artifact_url"), F.lit("")).alias("artifact_url"),
             F.coalesce(F.col("html_url"), F.lit("")).alias("html_url"), "artifact_sha256",
-        )
+        ))
 
     # ---- language -------------------------------------------------------------------------
 
@@ -153,7 +167,7 @@ class CatalogBuild:
     def detection_targets(self) -> DataFrame:
         """Libraries of drivers without a configured language: the only ones detected."""
         unconfigured = self.settings.where(F.col("configured_language").isNull()).select("name")
-        return self.library_rows.join(unconfigured, "name", "left_semi").select("library_sha256")
+        return self.library_rows.join(unconfigured, "name", "left_semi").select("library_sha256").distinct()
 
     @cached_property
     def detected(self) -> DataFrame:
@@ -171,7 +185,8 @@ class CatalogBuild:
     @cached_property
     def libraries_unflagged(self) -> DataFrame:
         """Library rows with language, internal keys kept, ``is_latest`` not yet set."""
-        return self.library_rows.join(self.languages.select("file_id", "language"), "file_id", "left")
+        langs = self.languages.select("file_id", "language")
+        return self._cut(self.library_rows.join(langs, "file_id", "left"))
 
     @cached_property
     def releases_unflagged(self) -> DataFrame:
@@ -247,6 +262,27 @@ class CatalogBuild:
                 "symbols": self.symbols, "dependencies": self.dependencies}
 
 
+def write_catalog(build: CatalogBuild, root: str, *, strict: bool = False) -> str:
+    """Build and write the five tables as a new version under ``root``; return its path.
+
+    The library rows are pinned in the shared checkpoint folder first. With ``strict``,
+    a configured driver missing from the drivers table fails the run before anything is
+    written. Refusals are written next to the tables as ``rejects``. The version becomes
+    current only after every table is written.
+    """
+    from relcat.operators import reports
+    from relcat.sources import index
+
+    spark = build.spark
+    if strict:
+        reports.require_no_missing(reports.missing_drivers(build.registry, build.drivers))
+    version = index.new_version_path(root)
+    index.write_tables(build.tables(), version)
+    build.rejects.write.mode("overwrite").parquet(f"{version}/rejects")
+    index.mark_complete(spark, version)
+    return version
+
+
 def drivers_from(sources: DataFrame, releases_df: DataFrame, libraries_df: DataFrame) -> DataFrame:
     """The drivers table from the sources, releases and (language-resolved) libraries."""
     langs = releases.primary_language(libraries_df)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,10 +66,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint directory for intermediate tables."""
+    """A fresh, not yet existing path under the checkpoint directory for an intermediate
+    table. It is created by the write that uses it."""
     base = checkpoint_dir(spark)
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    path = tempfile.mkdtemp(prefix=f"{name}-", dir=base if os.path.isdir(base) else None)
-    return path
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder that this run created with :func:`scratch_path`."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

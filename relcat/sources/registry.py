@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relcat.functions import semver
+from relcat.functions.expr import let
 from relcat.functions.globs import filter_regex_col
 
 GITHUB_URL = r"^https://github\.com/([^/]+)/([^/]+)$"
@@ -62,13 +63,15 @@ def registry_sources(registry: DataFrame) -> DataFrame:
     )
 
 
-def driver_settings(registry: DataFrame) -> DataFrame:
-    """Per valid driver: parsed range, artifact-filter regex and configured language.
+def driver_settings(registry: DataFrame, validated: bool = True) -> DataFrame:
+    """Per valid driver (every driver with ``validated=False``): parsed range, artifact
+    filter regex and configured language. A range that does not parse gives no
+    requirement.
 
     One row per driver, so joins against it are lookups; its size is the registry's.
     """
-    valid = validate(registry).where(F.col("reason").isNull())
-    req = semver.parse_requirement(F.col("version_req"))
+    valid = validate(registry).where(F.col("reason").isNull()) if validated else registry
+    req = let(semver.parse_requirement(F.col("version_req")), lambda r: F.when(r["valid"], r))
     return valid.select(
         "name",
         F.when(F.col("version_req").isNotNull(), req).alias("requirement"),

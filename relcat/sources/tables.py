@@ -18,13 +18,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Inputs:
     """The input tables of one snapshot folder, read lazily with fixed schemas."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.folder, name)
 
+    def with_tables(self, **tables: DataFrame) -> "Inputs":
+        """The same snapshot with some tables replaced (for example by a streamed copy)."""
+        return Inputs(self.spark, self.folder, {**self.overrides, **tables})
+
     @cached_property
     def driver_registry(self) -> DataFrame:
         return self.table("driver_registry")
