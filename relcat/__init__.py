@@ -19,6 +19,14 @@ Layout:
 - ``streaming``: the artifact stream that keeps the libraries table current.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from relcat.session import get_session
 
+# Python workers start in whatever folder the cluster gives them, where this package may
+# not be importable; ship the few functions they run (pandas UDF bodies) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["get_session"]

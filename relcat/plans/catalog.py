@@ -77,11 +77,13 @@ class CatalogBuild:
 
     @cached_property
     def sources(self) -> DataFrame:
-        return registry.registry_sources(self.registry)
+        # One row per registry URL: pinned so the URL and range checks are evaluated once
+        # instead of being copied into every filter and join that reads the sources.
+        return self._cut(registry.registry_sources(self.registry))
 
     @cached_property
     def settings(self) -> DataFrame:
-        return registry.driver_settings(self.registry)
+        return self._cut(registry.driver_settings(self.registry))
 
     # ---- listings -----------------------------------------------------------------------
 
@@ -108,10 +110,24 @@ class CatalogBuild:
     def metadata(self) -> DataFrame:
         return store.release_metadata(self.inputs.release_sidecars)
 
+    @cached_property
+    def classified_names(self) -> DataFrame:
+        """os, arch, file version and format of each distinct landed file name.
+
+        Names are classified once and pinned: the six naming rules form a large
+        expression, and without the cut every filter on ``os`` or ``arch`` downstream
+        would receive its own inlined copy of it. There are far fewer distinct names than
+        files, so the pinned table stays small and its join is a broadcast or a cheap
+        sort-merge on ``artifact_name``.
+        """
+        names = self.scanned.select("artifact_name").distinct()
+        return self._cut(assets.classify(names))
+
     @cached_property
     def scanned_classified(self) -> DataFrame:
         """Scanned files with os, arch, file version and format (classified once)."""
-        return assets.classify(self.scanned)
+        return self.scanned.join(self.classified_names, "artifact_name", "left").select(
+            *self.scanned.columns, "os", "arch", "file_version", "file_format")
 
     @cached_property
     def merged(self) -> DataFrame:

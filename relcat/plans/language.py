@@ -26,7 +26,10 @@ def indexable_libraries(build: CatalogBuild) -> DataFrame:
 
 def language_detection_job(spark: SparkSession, folder: str, state_root: str,
                            version: str = CURRENT_VERSION) -> DataFrame:
-    """Per library: whether detection was attempted, the language and the string count."""
+    """Per library: whether detection was attempted, the language and the string count.
+
+    The vote counts stay in the stored ``detections`` table next to each result.
+    """
     build = CatalogBuild(spark, folder)
     store = FactStore(spark, state_root)
     libs = indexable_libraries(build)
@@ -47,4 +50,4 @@ def language_detection_job(spark: SparkSession, folder: str, state_root: str,
     all_libs = libs.select("library_sha256").distinct()
     out = all_libs.join(attempted, "library_sha256", "left")
     return out.select("library_sha256", F.coalesce("attempted", F.lit(False)).alias("attempted"),
-                      "language", "n_strings", "rust_votes", "cpp_votes", "c_votes", "go_votes")
+                      "language", "n_strings")
