@@ -102,3 +102,15 @@ def audit_labels(drivers: DataFrame, repo_languages: DataFrame, mode: str = "nor
     rate = rows.agg(F.try_divide(F.count_if("matched"), F.count(F.lit(1)))).first()[0]
     return rows.select("name", "assigned", "expected", "matched",
                        F.lit(rate).cast("double").alias("accuracy"))
+
+
+# DuckDB form of top_repo_language over the raw repo_languages table, used to check it.
+TOP_REPO_LANGUAGE_SQL = """
+WITH entries AS (
+  SELECT repo, name, unnest(map_entries(languages)) AS e FROM repo_languages),
+best AS (
+  SELECT repo, e.key AS language, e.value AS bytes FROM entries
+  QUALIFY row_number() OVER (PARTITION BY repo ORDER BY e.value DESC, e.key) = 1)
+SELECT r.repo, r.name, coalesce(b.language, 'Unknown') AS language, b.bytes
+FROM repo_languages r LEFT JOIN best b ON r.repo = b.repo
+"""

@@ -61,3 +61,29 @@ def classify_for_libraries(checked: DataFrame, library_rows: DataFrame) -> DataF
     joined = library_rows.join(checked, "library_sha256", "inner")
     return joined.withColumn("dependency_basename", deps.basename(F.col("dependency"))).withColumn(
         "is_system", deps.is_system(F.col("os"), F.col("dependency")))
+
+
+# DuckDB form of scan_imports over the raw link_entries table, used to check it.
+SCAN_IMPORTS_SQL = """
+SELECT library_sha256, slice,
+       row_number() OVER (PARTITION BY library_sha256, slice ORDER BY entry_index) - 1
+         AS dependency_index,
+       dependency
+FROM link_entries
+"""
+
+# DuckDB form of check_slices: libraries whose slices all list the same dependencies.
+CHECK_SLICES_SQL = """
+WITH lists AS (
+  SELECT library_sha256, slice, list(dependency ORDER BY entry_index) AS deps
+  FROM link_entries GROUP BY library_sha256, slice),
+agreeing AS (
+  SELECT library_sha256, min(slice) AS first_slice FROM lists
+  GROUP BY library_sha256 HAVING count(DISTINCT deps) = 1)
+SELECT e.library_sha256,
+       row_number() OVER (PARTITION BY e.library_sha256 ORDER BY e.entry_index) - 1
+         AS dependency_index,
+       e.dependency
+FROM link_entries e JOIN agreeing a
+  ON e.library_sha256 = a.library_sha256 AND e.slice = a.first_slice
+"""

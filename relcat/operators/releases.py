@@ -230,3 +230,24 @@ def drivers_table(sources: DataFrame, releases: DataFrame, libraries: DataFrame,
         "first_release_date", "first_release_version",
         "latest_release_date", "latest_release_version", "language",
     )
+
+
+# DuckDB form of unpack_libraries over the raw artifact_files and archive_members tables:
+# the first shared-library member of each opened (tar.gz, tgz, zip, whl) landed archive.
+UNPACK_LIBRARIES_SQL = """
+WITH opened AS (
+  SELECT DISTINCT artifact_sha256 FROM artifact_files
+  WHERE NOT starts_with(artifact_name, '.') AND NOT ends_with(artifact_name, '.sha256')
+    AND NOT ends_with(artifact_name, '.analysis.json')
+    AND (ends_with(artifact_name, '.tar.gz') OR ends_with(artifact_name, '.tgz')
+         OR ends_with(artifact_name, '.zip') OR ends_with(artifact_name, '.whl'))),
+members AS (
+  SELECT DISTINCT artifact_sha256, member_index, member_path, member_size, member_sha256,
+         regexp_extract(member_path, '[^/]*$') AS base
+  FROM archive_members WHERE artifact_sha256 IN (SELECT artifact_sha256 FROM opened))
+SELECT artifact_sha256, base AS library_name, member_size AS library_size_bytes,
+       member_sha256 AS library_sha256
+FROM members
+WHERE ends_with(base, '.so') OR ends_with(base, '.dylib') OR ends_with(base, '.dll')
+QUALIFY row_number() OVER (PARTITION BY artifact_sha256 ORDER BY member_index) = 1
+"""

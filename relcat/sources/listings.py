@@ -95,3 +95,54 @@ def listing_rejects(responses: DataFrame) -> DataFrame:
     return bad.select("name", F.lit("listing").alias("stage"), "source_id",
                       F.lit(None).cast("string").alias("artifact_name"),
                       F.lit("unparsable_body").alias("reason"))
+
+
+# DuckDB form of github_assets over the raw api_responses table, used to check it.
+GITHUB_ASSETS_SQL = """
+WITH pages AS (
+  SELECT name, source_id, body FROM api_responses WHERE kind = 'github'
+  QUALIFY row_number() OVER (PARTITION BY name, source_id, page
+                             ORDER BY fetched_at DESC, response_id DESC) = 1),
+parsed AS (
+  SELECT name, source_id, unnest(from_json(body,
+    '[{"tag_name":"VARCHAR","published_at":"VARCHAR","html_url":"VARCHAR","draft":"BOOLEAN",
+       "assets":[{"name":"VARCHAR","browser_download_url":"VARCHAR","url":"VARCHAR",
+                  "size":"BIGINT","download_count":"BIGINT"}]}]')) AS r
+  FROM pages WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+assets AS (
+  SELECT name, source_id, r.tag_name AS tag_name, r.published_at AS published,
+         r.html_url AS html_url, unnest(r.assets) AS a
+  FROM parsed WHERE NOT coalesce(r.draft, false))
+SELECT name, source_id, tag_name,
+       CASE WHEN regexp_matches(published, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
+            THEN make_timestamp(epoch_us(CAST(published AS TIMESTAMPTZ))) END AS published_at,
+       html_url, a.name AS artifact_name, a.browser_download_url AS browser_download_url,
+       a.url AS api_url, a.size AS size, a.download_count AS download_count
+FROM assets
+"""
+
+# DuckDB form of pypi_assets.
+PYPI_ASSETS_SQL = """
+WITH docs AS (
+  SELECT name, source_id, page, from_json(body,
+    '{"info":{"name":"VARCHAR"},
+      "releases":"MAP(VARCHAR, STRUCT(filename VARCHAR, url VARCHAR, upload_time_iso_8601 VARCHAR, size BIGINT, packagetype VARCHAR)[])"}') AS d
+  FROM api_responses WHERE kind = 'pypi' AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY name, source_id, page
+                             ORDER BY fetched_at DESC, response_id DESC) = 1),
+versions AS (
+  SELECT name, source_id, page, d.info.name AS package, unnest(map_entries(d.releases)) AS v
+  FROM docs WHERE d.releases IS NOT NULL),
+files AS (
+  SELECT name, source_id, page, package, v.key AS tag_name, unnest(v.value) AS f FROM versions),
+wheels AS (
+  SELECT *, CASE WHEN regexp_matches(f.upload_time_iso_8601, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
+                 THEN make_timestamp(epoch_us(CAST(f.upload_time_iso_8601 AS TIMESTAMPTZ))) END AS uploaded
+  FROM files WHERE f.packagetype = 'bdist_wheel' AND ends_with(f.filename, '.whl'))
+SELECT name, source_id, tag_name,
+       min(uploaded) OVER (PARTITION BY name, source_id, page, tag_name) AS published_at,
+       'https://pypi.org/project/' || package || '/' || tag_name || '/' AS html_url,
+       f.filename AS artifact_name, f.url AS browser_download_url, CAST(NULL AS VARCHAR) AS api_url,
+       f.size AS size, CAST(0 AS BIGINT) AS download_count
+FROM wheels
+"""

@@ -87,3 +87,64 @@ def checksum_audit_summary(audit: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "missing").alias("missing"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+# DuckDB form of scan_artifacts over the raw artifact_files table, used to check it.
+SCAN_ARTIFACTS_SQL = """
+SELECT file_id, name, source_id, folder AS release_tag, artifact_name, path, size_bytes,
+       artifact_sha256
+FROM artifact_files
+WHERE NOT starts_with(artifact_name, '.') AND NOT ends_with(artifact_name, '.sha256')
+  AND NOT ends_with(artifact_name, '.analysis.json')
+"""
+
+# DuckDB form of verify_checksums.
+VERIFY_CHECKSUMS_SQL = """
+WITH files AS (
+  SELECT *, nullif(lower(regexp_extract(
+           regexp_replace(checksum_text, '^\\s+|\\s+$', '', 'g'), '^(\\S+)', 1)), '') AS expected
+  FROM artifact_files
+  WHERE NOT starts_with(artifact_name, '.') AND NOT ends_with(artifact_name, '.sha256')
+    AND NOT ends_with(artifact_name, '.analysis.json'))
+SELECT file_id, path, artifact_sha256, expected,
+       CASE WHEN expected IS NULL THEN 'missing'
+            WHEN expected = lower(artifact_sha256) THEN 'ok' ELSE 'mismatch' END AS status
+FROM files
+"""
+
+# DuckDB form of checksum_audit_summary.
+CHECKSUM_AUDIT_SUMMARY_SQL = """
+WITH files AS (
+  SELECT *, nullif(lower(regexp_extract(
+           regexp_replace(checksum_text, '^\\s+|\\s+$', '', 'g'), '^(\\S+)', 1)), '') AS expected
+  FROM artifact_files
+  WHERE NOT starts_with(artifact_name, '.') AND NOT ends_with(artifact_name, '.sha256')
+    AND NOT ends_with(artifact_name, '.analysis.json')),
+audit AS (
+  SELECT name, CASE WHEN expected IS NULL THEN 'missing'
+                    WHEN expected = lower(artifact_sha256) THEN 'ok' ELSE 'mismatch' END AS status
+  FROM files)
+SELECT name, count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'mismatch') AS mismatch,
+       count(*) FILTER (WHERE status = 'missing') AS missing, count(*) AS total
+FROM audit GROUP BY name
+"""
+
+# DuckDB form of release_metadata: first written sidecar per release folder, RFC 3339
+# dates only, '' for a missing URL or a body that is not JSON.
+RELEASE_METADATA_SQL = """
+WITH first AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body ELSE '{}' END AS doc
+  FROM release_sidecars
+  QUALIFY row_number() OVER (PARTITION BY name, source_id, folder
+                             ORDER BY written_at, sidecar_id) = 1),
+fields AS (
+  SELECT name, source_id, folder, json_extract_string(doc, '$.published_at') AS published,
+         json_extract_string(doc, '$.html_url') AS html_url
+  FROM first)
+SELECT name, source_id, folder AS release_tag,
+       CASE WHEN regexp_matches(published, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
+            THEN make_timestamp(epoch_us(CAST(published AS TIMESTAMPTZ))) END AS published_at,
+       coalesce(html_url, '') AS html_url
+FROM fields
+"""
