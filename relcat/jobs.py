@@ -355,6 +355,11 @@ def releases_per_driver(spark: SparkSession, folder: str) -> DataFrame:
     return reports.releases_per_driver(CatalogBuild(spark, folder).releases)
 
 
+def release_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver: release count, first and latest date, median and latest gap in days."""
+    return reports.release_cadence(CatalogBuild(spark, folder).releases)
+
+
 def library_size_profile(spark: SparkSession, folder: str, unit: str = "bytes") -> DataFrame:
     return reports.library_size_profile(CatalogBuild(spark, folder).libraries, unit)
 

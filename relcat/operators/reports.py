@@ -161,6 +161,30 @@ def symbol_drift(symbols: DataFrame, releases: DataFrame) -> DataFrame:
     return added.unionByName(removed)
 
 
+def release_cadence(releases: DataFrame) -> DataFrame:
+    """Per driver with releases: release count, first and latest publication date, and the
+    median and latest gap in days between consecutive releases (NULL with one release).
+
+    Releases are ordered by (published_date, release_tag); a gap is the difference of
+    consecutive dates in fractional days, so two releases on one instant give 0. The
+    median is the exact continuous percentile of a driver's gaps. The window runs over
+    release rows, one per driver and release key, never over library or symbol rows.
+    """
+    w = Window.partitionBy("name").orderBy("published_date", "release_tag")
+    seconds = F.unix_micros("published_date") / F.lit(1_000_000.0)
+    gaps = releases.select(
+        "name", "published_date", "release_tag",
+        ((seconds - F.lag(seconds).over(w)) / F.lit(86400.0)).alias("gap_days"))
+    last = F.max_by(F.col("gap_days"), F.struct("published_date", "release_tag"))
+    return gaps.groupBy("name").agg(
+        F.count(F.lit(1)).alias("release_count"),
+        F.min("published_date").alias("first_release_date"),
+        F.max("published_date").alias("latest_release_date"),
+        F.percentile("gap_days", 0.5).alias("median_gap_days"),
+        last.alias("latest_gap_days"),
+    ).orderBy(F.col("name").asc())
+
+
 def missing_drivers(registry: DataFrame, drivers: DataFrame) -> DataFrame:
     """Configured driver names absent from the drivers table (exact comparison)."""
     return registry.select("name").subtract(drivers.select("name"))
