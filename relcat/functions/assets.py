@@ -48,22 +48,24 @@ INDEXABLE_FORMATS = ["tar.gz", "tar.bz2", "tar.xz", "tgz", "zip", "gz", "bz2", "
 OPENABLE_FORMATS = ["tar.gz", "tgz", "zip", "whl"]
 
 
+def _alias_map(aliases: dict) -> Column:
+    """A literal map column; constant folding turns it into one value, so each lookup is
+    a single expression rather than a chain of comparisons."""
+    pairs = []
+    for alias, value in aliases.items():
+        pairs.append(F.lit(alias))
+        pairs.append(F.array(*[F.lit(v) for v in value]) if isinstance(value, list) else F.lit(value))
+    return F.create_map(*pairs)
+
+
 def recognize_os(token: Column) -> Column:
-    low = F.lower(token)
-    expr = None
-    for alias, name in OS_ALIASES.items():
-        expr = (F.when(low == alias, F.lit(name)) if expr is None
-                else expr.when(low == alias, F.lit(name)))
-    return expr
+    """Canonical OS name of a token (case-insensitive alias), or NULL."""
+    return F.try_element_at(_alias_map(OS_ALIASES), F.lower(token))
 
 
 def recognize_arch(token: Column) -> Column:
-    low = F.lower(token)
-    expr = None
-    for alias, names in ARCH_ALIASES.items():
-        value = F.array(*[F.lit(n) for n in names])
-        expr = F.when(low == alias, value) if expr is None else expr.when(low == alias, value)
-    return expr
+    """Architecture list of a token (case-insensitive alias), or NULL."""
+    return F.try_element_at(_alias_map(ARCH_ALIASES), F.lower(token))
 
 
 def _version_like(s: Column) -> Column:

@@ -99,7 +99,7 @@ def download_planning_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_artifacts(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).scanned.select(
+    return CatalogBuild.shared(spark, folder).scanned.select(
         "file_id", "name", "source_id", "release_tag", "artifact_name", "path", "size_bytes",
         "artifact_sha256")
 
@@ -119,17 +119,17 @@ def release_metadata_upsert(spark: SparkSession, folder: str,
 
 
 def verify_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    scanned = CatalogBuild(spark, folder).scanned
+    scanned = CatalogBuild.shared(spark, folder).scanned
     return store.verify_checksums(scanned).select("file_id", "path", "artifact_sha256", "expected", "status")
 
 
 def checksum_audit_summary(spark: SparkSession, folder: str) -> DataFrame:
-    scanned = CatalogBuild(spark, folder).scanned
+    scanned = CatalogBuild.shared(spark, folder).scanned
     return store.checksum_audit_summary(store.verify_checksums(scanned))
 
 
 def merge_releases(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).merged.select(
+    return CatalogBuild.shared(spark, folder).merged.select(
         "file_id", "name", "release_tag", "artifact_name", "published_at", "html_url")
 
 
@@ -144,24 +144,24 @@ def _indexable_scanned(build: CatalogBuild) -> DataFrame:
 
 
 def filter_indexable(spark: SparkSession, folder: str) -> DataFrame:
-    return _indexable_scanned(CatalogBuild(spark, folder)).select(
+    return _indexable_scanned(CatalogBuild.shared(spark, folder)).select(
         "file_id", "name", "release_tag", "artifact_name", "os", "arch", "file_format")
 
 
 def split_by_cache(spark: SparkSession, folder: str) -> DataFrame:
-    build = CatalogBuild(spark, folder)
+    build = CatalogBuild.shared(spark, folder)
     return refresh_plan.split_by_cache(_indexable_scanned(build), build.inputs.analysis_cache)
 
 
 def analysis_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    build = CatalogBuild(spark, folder)
+    build = CatalogBuild.shared(spark, folder)
     cache = build.inputs.analysis_cache
     split = refresh_plan.split_by_cache(_indexable_scanned(build), cache)
     return refresh_plan.analysis_cache_upsert(cache, split.where(~F.col("cached")), build.as_of)
 
 
 def unpack_libraries(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).unpacked
+    return CatalogBuild.shared(spark, folder).unpacked
 
 
 # ---- binaries: symbols, stubs, links, strings ---------------------------------------------
@@ -182,16 +182,16 @@ def locate_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).filtered_exports.select(
+    return CatalogBuild.shared(spark, folder).filtered_exports.select(
         "library_sha256", "slice", "ordinal", "symbol", "is_defined")
 
 
 def union_slices(spark: SparkSession, folder: str) -> DataFrame:
-    return sym_ops.union_slices(CatalogBuild(spark, folder).filtered_exports)
+    return sym_ops.union_slices(CatalogBuild.shared(spark, folder).filtered_exports)
 
 
 def number_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).verdicts.select("library_sha256", "symbol", "symbol_index")
+    return CatalogBuild.shared(spark, folder).verdicts.select("library_sha256", "symbol", "symbol_index")
 
 
 def classify_stubs(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +206,7 @@ def decode_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).verdicts
+    return CatalogBuild.shared(spark, folder).verdicts
 
 
 def scan_imports(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,11 +214,11 @@ def scan_imports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_slices(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).checked_links[0]
+    return CatalogBuild.shared(spark, folder).checked_links[0]
 
 
 def classify_dependencies(spark: SparkSession, folder: str) -> DataFrame:
-    build = CatalogBuild(spark, folder)
+    build = CatalogBuild.shared(spark, folder)
     holders = build.opened_files.where(F.col("os").isNotNull()).select("artifact_sha256", "os")
     library_os = build.unpacked.join(holders, "artifact_sha256", "inner").select("library_sha256", "os")
     return links.classify_dependencies(build.checked_links[0], library_os)
@@ -234,17 +234,17 @@ def extract_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_language(spark: SparkSession, folder: str) -> DataFrame:
-    build = CatalogBuild(spark, folder)
+    build = CatalogBuild.shared(spark, folder)
     return lang_ops.detect_language(build.inputs.binary_strings, build.unpacked)
 
 
 def resolve_language(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).languages
+    return CatalogBuild.shared(spark, folder).languages
 
 
 def primary_language(spark: SparkSession, folder: str) -> DataFrame:
     """Per driver with valid sources, its most frequent library language (or NULL)."""
-    return CatalogBuild(spark, folder).drivers.select("name", "language")
+    return CatalogBuild.shared(spark, folder).drivers.select("name", "language")
 
 
 def top_repo_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +252,7 @@ def top_repo_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_labels(spark: SparkSession, folder: str, mode: str = "normalised") -> DataFrame:
-    build = CatalogBuild(spark, folder)
+    build = CatalogBuild.shared(spark, folder)
     return lang_ops.audit_labels(build.drivers, build.inputs.repo_languages, mode)
 
 
@@ -264,60 +264,60 @@ def language_detection_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_libraries_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).libraries
+    return CatalogBuild.shared(spark, folder).libraries
 
 
 def build_releases_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).releases.orderBy("name", "release_tag")
+    return CatalogBuild.shared(spark, folder).releases.orderBy("name", "release_tag")
 
 
 def build_drivers_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).drivers.orderBy("name")
+    return CatalogBuild.shared(spark, folder).drivers.orderBy("name")
 
 
 def build_symbols_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).symbols
+    return CatalogBuild.shared(spark, folder).symbols
 
 
 def build_dependencies_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).dependencies
+    return CatalogBuild.shared(spark, folder).dependencies
 
 
 def flag_prereleases(spark: SparkSession, folder: str) -> DataFrame:
-    keys = CatalogBuild(spark, folder).merged.select("release_tag").distinct()
+    keys = CatalogBuild.shared(spark, folder).merged.select("release_tag").distinct()
     version = tags.parse_version(F.col("release_tag"))
     return keys.select("release_tag", version.alias("version"),
                        tags.is_prerelease(version).alias("is_prerelease"))
 
 
 def latest_release(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild(spark, folder).latest
+    return CatalogBuild.shared(spark, folder).latest
 
 
 def mark_latest(spark: SparkSession, folder: str) -> DataFrame:
     """(name, release_tag, is_latest) of every library row."""
-    return CatalogBuild(spark, folder).libraries.select("name", "release_tag", "is_latest")
+    return CatalogBuild.shared(spark, folder).libraries.select("name", "release_tag", "is_latest")
 
 
 def release_span(spark: SparkSession, folder: str) -> DataFrame:
-    return releases.release_span(CatalogBuild(spark, folder).releases)
+    return releases.release_span(CatalogBuild.shared(spark, folder).releases)
 
 
 def release_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return releases.release_rollup(CatalogBuild(spark, folder).libraries)
+    return releases.release_rollup(CatalogBuild.shared(spark, folder).libraries)
 
 
 def catalog_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the catalogue; returns the row count of each written table."""
     root = scratch_path(spark, "catalog")
-    write_catalog(CatalogBuild(spark, folder), root)
+    write_catalog(CatalogBuild.shared(spark, folder), root)
     return reports.index_totals(index.open_index(spark, root, register_views=False))
 
 
 def open_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the catalogue, reopen it with fixed schemas and count the rows of each table."""
     root = scratch_path(spark, "catalog")
-    write_catalog(CatalogBuild(spark, folder), root)
+    write_catalog(CatalogBuild.shared(spark, folder), root)
     tables = index.open_index(spark, root)
     return reports.index_totals(tables)
 
@@ -335,7 +335,7 @@ GROUP BY l.name
 def query_index(spark: SparkSession, folder: str, sql: str = LIBRARIES_BY_OS_SQL,
                 args: dict | None = None) -> DataFrame:
     """Run Spark SQL with named parameters over the five tables."""
-    tables = CatalogBuild(spark, folder).tables()
+    tables = CatalogBuild.shared(spark, folder).tables()
     return index.query_index(spark, tables, sql, args if args is not None else {"os": "linux"})
 
 
@@ -352,69 +352,69 @@ def stream_artifact_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def releases_per_driver(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.releases_per_driver(CatalogBuild(spark, folder).releases)
+    return reports.releases_per_driver(CatalogBuild.shared(spark, folder).releases)
 
 
 def release_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Per driver: release count, first and latest date, median and latest gap in days."""
-    return reports.release_cadence(CatalogBuild(spark, folder).releases)
+    return reports.release_cadence(CatalogBuild.shared(spark, folder).releases)
 
 
 def library_size_profile(spark: SparkSession, folder: str, unit: str = "bytes") -> DataFrame:
-    return reports.library_size_profile(CatalogBuild(spark, folder).libraries, unit)
+    return reports.library_size_profile(CatalogBuild.shared(spark, folder).libraries, unit)
 
 
 def symbols_per_driver(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.symbols_per_driver(CatalogBuild(spark, folder).symbols)
+    return reports.symbols_per_driver(CatalogBuild.shared(spark, folder).symbols)
 
 
 def drivers_per_language(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.drivers_per_language(CatalogBuild(spark, folder).drivers)
+    return reports.drivers_per_language(CatalogBuild.shared(spark, folder).drivers)
 
 
 def external_dependencies(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.external_dependencies(CatalogBuild(spark, folder).dependencies)
+    return reports.external_dependencies(CatalogBuild.shared(spark, folder).dependencies)
 
 
 def adoption_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.adoption_timeline(CatalogBuild(spark, folder).drivers)
+    return reports.adoption_timeline(CatalogBuild.shared(spark, folder).drivers)
 
 
 def index_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.index_totals(CatalogBuild(spark, folder).tables())
+    return reports.index_totals(CatalogBuild.shared(spark, folder).tables())
 
 
 def storage_report(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "catalog")
-    write_catalog(CatalogBuild(spark, folder), root)
+    write_catalog(CatalogBuild.shared(spark, folder), root)
     return index.storage_report(spark, root)
 
 
 def missing_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    build = CatalogBuild(spark, folder)
+    build = CatalogBuild.shared(spark, folder)
     return reports.missing_drivers(build.inputs.driver_registry, build.drivers)
 
 
 def stub_share_per_driver(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stub_share_per_driver(CatalogBuild(spark, folder).symbols)
+    return reports.stub_share_per_driver(CatalogBuild.shared(spark, folder).symbols)
 
 
 def dependency_popularity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dependency_popularity(CatalogBuild(spark, folder).dependencies)
+    return reports.dependency_popularity(CatalogBuild.shared(spark, folder).dependencies)
 
 
 def platform_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.platform_coverage(CatalogBuild(spark, folder).libraries)
+    return reports.platform_coverage(CatalogBuild.shared(spark, folder).libraries)
 
 
 def symbol_drift(spark: SparkSession, folder: str) -> DataFrame:
-    build = CatalogBuild(spark, folder)
+    build = CatalogBuild.shared(spark, folder)
     return reports.symbol_drift(build.symbols, build.releases)
 
 
 def report_site_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "catalog")
-    write_catalog(CatalogBuild(spark, folder), root)
+    write_catalog(CatalogBuild.shared(spark, folder), root)
     return report_plan.report_site_job(spark, root, scratch_path(spark, "report-site"))
 
 
@@ -423,19 +423,19 @@ def report_site_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def facet_counts(spark: SparkSession, folder: str, table: str = "libraries", column: str = "os",
                  k: int = 50) -> DataFrame:
-    return explore.facet_counts(CatalogBuild(spark, folder).tables()[table], column, k)
+    return explore.facet_counts(CatalogBuild.shared(spark, folder).tables()[table], column, k)
 
 
 def option_counts(spark: SparkSession, folder: str, table: str = "libraries", column: str = "arch",
                   k: int = 50) -> DataFrame:
-    return explore.option_counts(CatalogBuild(spark, folder).tables()[table], column, k)
+    return explore.option_counts(CatalogBuild.shared(spark, folder).tables()[table], column, k)
 
 
 def filter_equals(spark: SparkSession, folder: str, table: str = "releases",
                   equalities: dict | None = None) -> DataFrame:
     if equalities is None:
         equalities = {"is_latest": True, "has_universal_binary": True}
-    out = explore.filter_equals(CatalogBuild(spark, folder).tables()[table], equalities)
+    out = explore.filter_equals(CatalogBuild.shared(spark, folder).tables()[table], equalities)
     return out.select("name", "release_tag", "version", "is_latest", "has_universal_binary") \
         if table == "releases" else out
 
@@ -444,29 +444,29 @@ def filter_any_of(spark: SparkSession, folder: str, table: str = "libraries",
                   selections: dict | None = None) -> DataFrame:
     if selections is None:
         selections = {"os": ["linux", "darwin"], "arch": ["arm64"]}
-    out = explore.filter_any_of(CatalogBuild(spark, folder).tables()[table], selections)
+    out = explore.filter_any_of(CatalogBuild.shared(spark, folder).tables()[table], selections)
     return out.select("name", "release_tag", "os", "arch", "library_sha256") \
         if table == "libraries" else out
 
 
 def linked_selection(spark: SparkSession, folder: str, kind: str = "language",
                      value: str = "go") -> DataFrame:
-    drivers = CatalogBuild(spark, folder).drivers
+    drivers = CatalogBuild.shared(spark, folder).drivers
     return explore.linked_selection(reports.adoption_timeline(drivers), drivers, kind, value)
 
 
 def order_by_version(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.order_by_version(CatalogBuild(spark, folder).releases).select(
+    return explore.order_by_version(CatalogBuild.shared(spark, folder).releases).select(
         "name", "release_tag", "version", "rank")
 
 
 def canonical_order(spark: SparkSession, folder: str, table: str = "releases") -> DataFrame:
-    out = explore.canonical_order(table, CatalogBuild(spark, folder).tables()[table])
+    out = explore.canonical_order(table, CatalogBuild.shared(spark, folder).tables()[table])
     return out.select("name", "release_tag", "position") if table == "releases" else out
 
 
 def page(spark: SparkSession, folder: str, table: str = "releases",
          order: list | None = None, number: int = 1, size: int | None = None) -> DataFrame:
     order = order or [("published_date", "desc")]
-    out = explore.page(CatalogBuild(spark, folder).tables()[table], order, number, size, table)
+    out = explore.page(CatalogBuild.shared(spark, folder).tables()[table], order, number, size, table)
     return out.select("name", "release_tag", "published_date") if table == "releases" else out

@@ -15,6 +15,7 @@ sort-merges with skew splitting.
 
 from __future__ import annotations
 
+import weakref
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from relcat.functions import assets, tags
 from relcat.operators import language as lang_ops
 from relcat.operators import links, releases, symbols
 from relcat.sources import listings, registry, store
-from relcat.session import checkpoint_dir
+from relcat.session import scratch_path
 from relcat.sources.tables import Inputs
 
 # Date given to releases without a usable publication date. Undated releases then rank
@@ -43,9 +44,47 @@ DEPENDENCY_COLUMNS = [f.name for f in schemas.DEPENDENCIES.fields]
 _FACT_KEYS = ["name", "release_tag", "version", "os", "arch", "library_name", "is_latest"]
 
 
+# Builds already planned per session, keyed by snapshot folder and input fingerprint.
+_SHARED_BUILDS: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
+
+
+def input_fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """(table, bytes, files, modification time) of every input table in ``folder``.
+
+    Two file-system calls per table: any rewritten, added or removed file changes the
+    size, the file count or the modification time, so a changed snapshot never reuses
+    an earlier build.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in sorted(schemas.INPUTS):
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        summary = fs.getContentSummary(path)
+        out.append((name, summary.getLength(), summary.getFileCount(),
+                    fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
 class CatalogBuild:
     """Lazy intermediates and outputs of one catalogue build over one input snapshot."""
 
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str) -> "CatalogBuild":
+        """The default build of ``folder`` for this session, planned (and its pinned
+        tables written) once and reused by every report over the same unchanged
+        snapshot."""
+        builds = _SHARED_BUILDS.setdefault(spark, {})
+        key = (folder, input_fingerprint(spark, folder))
+        if key not in builds:
+            builds.clear()
+            builds[key] = cls(spark, folder)
+        return builds[key]
+
     def __init__(self, spark: SparkSession, folder: str, *, as_of: str = DEFAULT_AS_OF,
                  prefixes=symbols.DEFAULT_PREFIXES, driver: str | None = None,
                  inputs: Inputs | None = None, materialize: bool = True):
@@ -57,17 +96,21 @@ class CatalogBuild:
         self.materialize = materialize
 
     def _cut(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once into the shared checkpoint folder and continue from there.
+        """Compute ``df`` once into a Parquet table in the shared checkpoint folder and
+        continue from that table.
 
         The library rows feed every table and report; without the cut each consumer
         would repeat the scans, classification and joins behind them, and the plan of a
         late table would hold many copies of that work. A lost executor then only
-        repeats the stages after the cut.
+        repeats the stages after the cut. A written table (rather than an RDD
+        checkpoint, which computes its input twice) is produced by a single job, and
+        later reads of it get column pruning and filter pushdown.
         """
         if not self.materialize:
             return df
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = scratch_path(self.spark, "cut")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # ---- registry ---------------------------------------------------------------------
 
