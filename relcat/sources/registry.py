@@ -96,3 +96,71 @@ def select_driver(registry: DataFrame, name: str | None = None) -> DataFrame:
     if chosen.isEmpty():
         raise UnknownDriverError(f"driver {name!r} is not in the registry")
     return chosen
+
+
+# DuckDB form of the registry checks over the raw driver_registry table, used to check
+# registry_sources and registry_rejects. A range is valid when every comma-separated
+# comparator is an optional operator and a version of up to three parts (numbers or the
+# wildcards * x X); a pre-release or build suffix needs three numeric parts, and a
+# wildcard may only be followed by wildcards.
+_REGISTRY_CHECKS_SQL = """
+WITH urls AS (
+  SELECT r.name, u.pos - 1 AS source_pos, regexp_replace(u.url, '/+$', '') AS url
+  FROM driver_registry r, unnest(r.urls) WITH ORDINALITY AS u(url, pos)),
+parsed AS (
+  SELECT name, source_pos, url,
+         CASE WHEN contains(url, 'github.com')
+                THEN CASE WHEN regexp_matches(url, '^https://github\\.com/[^/]+/[^/]+$') THEN 'github' END
+              WHEN contains(url, 'pypi.org')
+                THEN CASE WHEN regexp_matches(url, '^https://pypi\\.org/project/[^/]+(/.*)?$') THEN 'pypi' END
+         END AS kind
+  FROM urls),
+comparators AS (
+  SELECT name, trim(c, ' \t\n\r') AS c
+  FROM driver_registry, unnest(string_split(version_req, ',')) AS t(c)
+  WHERE version_req IS NOT NULL),
+comparator_parts AS (
+  SELECT name, c,
+         regexp_extract(c, '^(=|>=|<=|>|<|~|\\^)?\\s*(\\*|[xX]|0|[1-9][0-9]*)(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:-([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$',
+                        ['op', 'major', 'minor', 'patch', 'pre', 'build']) AS p,
+         regexp_matches(c, '^(=|>=|<=|>|<|~|\\^)?\\s*(\\*|[xX]|0|[1-9][0-9]*)(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:-([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$') AS shaped
+  FROM comparators),
+comparator_ok AS (
+  SELECT name,
+         shaped
+         AND NOT (p.major IN ('*', 'x', 'X') AND ((p.minor <> '' AND p.minor NOT IN ('*', 'x', 'X'))
+                                                OR (p.patch <> '' AND p.patch NOT IN ('*', 'x', 'X'))))
+         AND NOT (p.minor IN ('*', 'x', 'X') AND p.patch <> '' AND p.patch NOT IN ('*', 'x', 'X'))
+         AND ((p.pre = '' AND p.build = '')
+              OR (p.major NOT IN ('', '*', 'x', 'X') AND p.minor NOT IN ('', '*', 'x', 'X')
+                  AND p.patch NOT IN ('', '*', 'x', 'X'))) AS ok
+  FROM comparator_parts),
+checks AS (
+  SELECT r.name,
+         coalesce(len(r.urls), 0) = 0 AS empty_urls,
+         EXISTS (SELECT 1 FROM parsed p WHERE p.name = r.name AND p.kind IS NULL) AS bad_url,
+         EXISTS (SELECT 1 FROM comparator_ok c WHERE c.name = r.name AND NOT c.ok) AS bad_range
+  FROM driver_registry r)
+"""
+
+# DuckDB form of registry_rejects.
+REGISTRY_REJECTS_SQL = _REGISTRY_CHECKS_SQL + """
+SELECT name, 'registry' AS stage,
+       CASE WHEN empty_urls THEN 'empty_urls' WHEN bad_url THEN 'bad_url' ELSE 'bad_version_req' END AS reason
+FROM checks WHERE empty_urls OR bad_url OR bad_range
+"""
+
+# DuckDB form of registry_sources.
+REGISTRY_SOURCES_SQL = _REGISTRY_CHECKS_SQL + """
+SELECT p.name, CAST(p.source_pos AS BIGINT) AS source_pos, p.kind,
+       CASE WHEN p.kind = 'github' THEN regexp_extract(p.url, '^https://github\\.com/([^/]+)/([^/]+)$', 1)
+            ELSE 'pypi' END AS repo_owner,
+       CASE WHEN p.kind = 'github' THEN regexp_extract(p.url, '^https://github\\.com/([^/]+)/([^/]+)$', 2)
+            ELSE regexp_extract(p.url, '^https://pypi\\.org/project/([^/]+)', 1) END AS repo_name,
+       CASE WHEN p.kind = 'github'
+            THEN 'github_' || regexp_extract(p.url, '^https://github\\.com/([^/]+)/([^/]+)$', 1) || '_'
+                 || regexp_extract(p.url, '^https://github\\.com/([^/]+)/([^/]+)$', 2)
+            ELSE 'pypi_' || regexp_extract(p.url, '^https://pypi\\.org/project/([^/]+)', 1) END AS source_id
+FROM parsed p JOIN checks c ON p.name = c.name
+WHERE NOT (c.empty_urls OR c.bad_url OR c.bad_range)
+"""
