@@ -83,7 +83,7 @@ PYPI_PROJECT = _s(("info", _s(("name", S), ("version", S))),
 
 SIDECAR_BODY = _s(("tag_name", S), ("published_at", S), ("html_url", S))
 
-# ---- catalogue tables (column order is the public contract) ----------------------------
+# ---- catalogue tables (column order is part of the published format) ----------------------------
 
 DRIVERS = _s(("name", S), ("repo_owner", S), ("repo_name", S), ("release_count", L),
              ("library_count", L), ("first_release_date", T), ("first_release_version", S),
