@@ -251,3 +251,35 @@ FROM members
 WHERE ends_with(base, '.so') OR ends_with(base, '.dylib') OR ends_with(base, '.dll')
 QUALIFY row_number() OVER (PARTITION BY artifact_sha256 ORDER BY member_index) = 1
 """
+
+
+def _merge_releases_sql() -> str:
+    from relcat.sources.registry import REGISTRY_SOURCES_SQL
+    from relcat.sources.store import RELEASE_METADATA_SQL, SCAN_ARTIFACTS_SQL
+
+    return f"""
+WITH src AS ({REGISTRY_SOURCES_SQL}),
+files AS ({SCAN_ARTIFACTS_SQL}),
+meta AS ({RELEASE_METADATA_SQL}),
+ranked AS (
+  SELECT files.*, CASE WHEN files.source_id IS NULL THEN 2199023255552
+                       ELSE coalesce(s.source_pos, 1099511627776) END AS pos
+  FROM files LEFT JOIN src s ON files.name = s.name AND files.source_id = s.source_id
+  WHERE files.name IN (SELECT name FROM src)),
+joined AS (
+  SELECT r.*, m.published_at AS meta_published, coalesce(m.html_url, '') AS meta_url
+  FROM ranked r LEFT JOIN meta m
+    ON r.name = m.name AND r.release_tag = m.release_tag
+   AND r.source_id IS NOT DISTINCT FROM m.source_id)
+SELECT file_id, name, release_tag, artifact_name,
+       first_value(meta_published) OVER w AS published_at,
+       first_value(meta_url) OVER w AS html_url
+FROM joined
+WINDOW w AS (PARTITION BY name, release_tag ORDER BY pos, source_id NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+
+# DuckDB form of merge_releases, built from the registry, store-listing and release
+# metadata forms: each landed file with the metadata of its release's first source.
+MERGE_RELEASES_SQL = _merge_releases_sql()

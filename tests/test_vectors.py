@@ -24,6 +24,9 @@ def test_normalize_tags(spark):
         "v1.0.0-rc.1": ("1.0.0-rc.1", "1.0.0-rc.1"),
         "nightly": ("nightly", None),
         " V1.2.3 ": ("1.2.3", "1.2.3"),
+        # the key scan skips empty parts; the version is then parsed from the key
+        "1.2.3//nightly": ("1.2.3", "1.2.3"),
+        "go/": ("go_", None),
     }
     df = _rows(spark, [(t,) for t in cases], "tag string")
     key, version = tags.normalize_tag(F.col("tag"))
