@@ -176,3 +176,96 @@ def is_indexable(file_format: Column, os_: Column, arch: Column) -> Column:
 
 def is_openable(file_format: Column) -> Column:
     return F.coalesce(file_format.isin(OPENABLE_FORMATS), F.lit(False))
+
+
+# DuckDB form of classify_assets over the distinct artifact names of artifact_files, used
+# to check the column expressions above. Rules 0 to 5 as described at the top of this
+# module; the first accepted rule wins.
+CLASSIFY_ASSETS_SQL = r"""
+WITH names AS (SELECT DISTINCT artifact_name FROM artifact_files),
+split AS (
+  SELECT artifact_name,
+         CASE WHEN regexp_matches(artifact_name, '\.(tar\.gz|tar\.bz2|tar\.xz)$')
+                THEN regexp_extract(artifact_name, '\.(tar\.gz|tar\.bz2|tar\.xz)$', 1)
+              WHEN contains(artifact_name, '.') THEN regexp_extract(artifact_name, '\.([^.]*)$', 1)
+         END AS file_format,
+         CASE WHEN regexp_matches(artifact_name, '\.(tar\.gz|tar\.bz2|tar\.xz)$')
+                THEN regexp_replace(artifact_name, '(\.(tar\.gz|tar\.bz2|tar\.xz))+$', '')
+              WHEN contains(artifact_name, '.') THEN regexp_replace(artifact_name, '\.[^.]*$', '')
+              ELSE artifact_name
+         END AS stem
+  FROM names),
+lookups AS (
+  SELECT *,
+    MAP {'linux': 'linux', 'darwin': 'darwin', 'macos': 'darwin', 'osx': 'darwin',
+         'windows': 'windows', 'win': 'windows', 'freebsd': 'freebsd', 'netbsd': 'netbsd',
+         'openbsd': 'openbsd'} AS os_alias,
+    MAP {'universal': ['amd64', 'arm64'], 'amd64': ['amd64'], 'x86_64': ['amd64'],
+         'x64': ['amd64'], 'arm64': ['arm64'], 'aarch64': ['arm64'], '386': ['386'],
+         'i386': ['386'], 'x86': ['386'], 'arm': ['arm'], 'armv7': ['arm'],
+         'ppc64le': ['ppc64le'], 's390x': ['s390x']} AS arch_alias,
+    string_split(regexp_replace(artifact_name, '(\.whl)+$', ''), '-') AS wheel_parts,
+    string_split(stem, '_') AS up,
+    string_split(stem, '-') AS dp,
+    lower(stem) AS low,
+    regexp_split_to_array(stem, '[_-]') AS words,
+    regexp_split_to_array(stem, '[_.-]') AS tokens
+  FROM split),
+rules AS (
+  SELECT *,
+    lower(array_to_string(wheel_parts[5:], '-')) AS platform,
+    -- a file version: optional leading v/V, a digit first, a dot, only digits, dots, '-'
+    list_transform(list_value(
+        wheel_parts[2],
+        array_to_string(up[4:], '_'),
+        array_to_string(dp[4:], '-'),
+        array_to_string(up[3:], '_')),
+      lambda s: CASE WHEN regexp_matches(trim(s), '^[vV]?[0-9][0-9.\-]*$')
+                      AND contains(trim(s), '.')
+                     THEN regexp_replace(trim(s), '^[vV]', '') END) AS versions,
+    list_filter(list_transform(words,
+      lambda s: CASE WHEN regexp_matches(trim(s), '^[vV]?[0-9][0-9.\-]*$') AND contains(trim(s), '.')
+                     THEN regexp_replace(trim(s), '^[vV]', '') END), lambda v: v IS NOT NULL)[1] AS v4,
+    list_filter(list_transform(tokens, lambda t: os_alias[lower(t)]), lambda v: v IS NOT NULL)[1] AS o5,
+    list_filter(list_transform(tokens, lambda t: arch_alias[lower(t)]), lambda v: v IS NOT NULL)[1] AS a5
+  FROM lookups),
+candidates AS (
+  SELECT artifact_name, file_format,
+    CASE WHEN ends_with(artifact_name, '.whl') AND len(wheel_parts) >= 5 THEN {
+      'os': CASE WHEN starts_with(platform, 'linux') OR starts_with(platform, 'manylinux')
+                      OR starts_with(platform, 'musllinux') THEN 'linux'
+                 WHEN starts_with(platform, 'macosx') THEN 'darwin'
+                 WHEN starts_with(platform, 'win') THEN 'windows' END,
+      'arch': CASE WHEN contains(platform, 'x86_64') OR contains(platform, 'amd64') THEN ['amd64']
+                   WHEN contains(platform, 'aarch64') OR contains(platform, 'arm64') THEN ['arm64']
+                   WHEN contains(platform, 'i686') OR contains(platform, 'win32') THEN ['386']
+                   WHEN contains(platform, 'armv7') THEN ['arm'] END,
+      'ver': versions[1]} END AS r0,
+    CASE WHEN len(up) >= 4 AND (os_alias[lower(up[2])] IS NOT NULL OR arch_alias[lower(up[3])] IS NOT NULL)
+         THEN {'os': os_alias[lower(up[2])], 'arch': arch_alias[lower(up[3])], 'ver': versions[2]} END AS r1,
+    CASE WHEN len(dp) >= 4 AND (os_alias[lower(dp[2])] IS NOT NULL OR arch_alias[lower(dp[3])] IS NOT NULL)
+         THEN {'os': os_alias[lower(dp[2])], 'arch': arch_alias[lower(dp[3])], 'ver': versions[3]} END AS r2,
+    CASE WHEN len(up) >= 3 AND os_alias[lower(up[1])] IS NOT NULL AND arch_alias[lower(up[2])] IS NOT NULL
+         THEN {'os': os_alias[lower(up[1])], 'arch': arch_alias[lower(up[2])], 'ver': versions[4]} END AS r3,
+    {'os': CASE WHEN contains(low, 'linux') THEN 'linux'
+                WHEN contains(low, 'darwin') OR contains(low, 'macos') OR contains(low, 'osx') THEN 'darwin'
+                WHEN contains(low, 'win') THEN 'windows' END,
+     'arch': CASE WHEN contains(low, 'universal') THEN ['amd64', 'arm64']
+                  WHEN contains(low, 'amd64') OR contains(low, 'x86_64') OR contains(low, 'x64') THEN ['amd64']
+                  WHEN contains(low, 'arm64') OR contains(low, 'aarch64') THEN ['arm64']
+                  WHEN contains(low, '386') OR contains(low, 'x86') THEN ['386']
+                  WHEN contains(low, 'arm') THEN ['arm'] END,
+     'ver': v4} AS r4,
+    {'os': o5, 'arch': a5, 'ver': CAST(NULL AS VARCHAR)} AS r5
+  FROM rules),
+chosen AS (
+  SELECT artifact_name, file_format,
+    coalesce(
+      CASE WHEN r0.os IS NOT NULL OR r0.arch IS NOT NULL OR r0.ver IS NOT NULL THEN r0 END,
+      r1, r2, r3,
+      CASE WHEN r4.os IS NOT NULL OR r4.arch IS NOT NULL THEN r4 END,
+      CASE WHEN r5.os IS NOT NULL OR r5.arch IS NOT NULL THEN r5 END) AS w
+  FROM candidates)
+SELECT artifact_name, w.os AS os, w.arch AS arch, w.ver AS file_version, file_format
+FROM chosen
+"""

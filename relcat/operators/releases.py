@@ -283,3 +283,21 @@ WINDOW w AS (PARTITION BY name, release_tag ORDER BY pos, source_id NULLS FIRST
 # DuckDB form of merge_releases, built from the registry, store-listing and release
 # metadata forms: each landed file with the metadata of its release's first source.
 MERGE_RELEASES_SQL = _merge_releases_sql()
+
+
+def _filter_indexable_sql() -> str:
+    from relcat.functions.assets import CLASSIFY_ASSETS_SQL, INDEXABLE_FORMATS
+    from relcat.sources.store import SCAN_ARTIFACTS_SQL
+
+    formats = ", ".join(f"'{f}'" for f in INDEXABLE_FORMATS)
+    return f"""
+WITH files AS ({SCAN_ARTIFACTS_SQL}),
+classes AS ({CLASSIFY_ASSETS_SQL})
+SELECT f.file_id, f.name, f.release_tag, f.artifact_name, c.os, c.arch, c.file_format
+FROM files f JOIN classes c ON f.artifact_name = c.artifact_name
+WHERE c.file_format IN ({formats}) AND c.os IS NOT NULL AND coalesce(len(c.arch), 0) > 0
+"""
+
+
+# DuckDB form of filter_indexable: landed files with an allowed format, an OS and an arch.
+FILTER_INDEXABLE_SQL = _filter_indexable_sql()

@@ -144,3 +144,37 @@ def refresh_catalog(spark: SparkSession, folder: str, state_root: str, catalog_r
         "table_name", "row_count",
         F.lit(counts["a"]).cast("bigint").alias("analysed_count"),
         F.lit(counts["r"]).cast("bigint").alias("reused_count"))
+
+
+def _split_by_cache_sql() -> str:
+    from relcat.operators.releases import FILTER_INDEXABLE_SQL
+
+    return f"""
+WITH files AS ({FILTER_INDEXABLE_SQL})
+SELECT file_id, artifact_sha256,
+       artifact_sha256 IN (SELECT artifact_sha256 FROM analysis_cache
+                           WHERE analysis_version = '{CURRENT_VERSION}') AS cached
+FROM files JOIN (SELECT file_id AS id, artifact_sha256 FROM artifact_files) a ON files.file_id = a.id
+"""
+
+
+def _analysis_cache_upsert_sql() -> str:
+    return f"""
+WITH split AS ({SPLIT_BY_CACHE_SQL}),
+prior AS (
+  SELECT artifact_sha256, analysis_version, min(analyzed_at) AS analyzed_at
+  FROM analysis_cache GROUP BY artifact_sha256, analysis_version),
+fresh AS (
+  SELECT DISTINCT artifact_sha256, '{CURRENT_VERSION}' AS analysis_version,
+         TIMESTAMP '{DEFAULT_AS_OF}' AS analyzed_at
+  FROM split WHERE NOT cached)
+SELECT * FROM prior
+UNION ALL
+SELECT * FROM fresh
+WHERE (artifact_sha256, analysis_version) NOT IN (SELECT (artifact_sha256, analysis_version) FROM prior)
+"""
+
+
+# DuckDB forms of split_by_cache and analysis_cache_upsert (as_of left at its default).
+SPLIT_BY_CACHE_SQL = _split_by_cache_sql()
+ANALYSIS_CACHE_UPSERT_SQL = _analysis_cache_upsert_sql()
