@@ -102,3 +102,37 @@ def version_order_key(version: Column) -> Column:
         F.when(pre.isNull(), 1).otherwise(0).alias("is_release"),
         F.coalesce(pre, F.lit("")).alias("pre"),
     )
+
+
+# DuckDB form of the release key and version of one text (used in the forms below): one
+# leading v/V dropped when the rest is version-like; version-like means a digit first, a
+# dot somewhere and the first three '.'/'-' tokens made of digits only.
+def version_sql(text: str) -> str:
+    def like(s: str) -> str:
+        return (f"(regexp_matches({s}, '^[0-9]') AND contains({s}, '.') AND "
+                f"len(list_filter(regexp_split_to_array({s}, '[.-]')[1:3], "
+                f"lambda k: NOT regexp_matches(k, '^[0-9]*$'))) = 0)")
+    rest = f"substr({text}, 2)"
+    return (f"CASE WHEN regexp_matches({text}, '^[vV]') AND {like(rest)} THEN {rest} "
+            f"WHEN {like(text)} THEN {text} END")
+
+
+def _normalize_tags_sql() -> str:
+    from relcat.sources.listings import UNION_SOURCES_SQL
+
+    return f"""
+WITH assets AS ({UNION_SOURCES_SQL}),
+raw AS (SELECT DISTINCT tag_name, regexp_replace(tag_name, '^\\s+|\\s+$', '', 'g') AS t FROM assets),
+parts AS (
+  SELECT tag_name, t,
+         list_filter(list_transform(string_split(t, '/'),
+                                    lambda p: {version_sql("regexp_replace(p, '^\\s+|\\s+$', '', 'g')")}),
+                     lambda v: v IS NOT NULL) AS found
+  FROM raw),
+keys AS (SELECT tag_name, coalesce(found[-1], replace(t, '/', '_')) AS release_tag FROM parts)
+SELECT tag_name, release_tag, {version_sql("release_tag")} AS version FROM keys
+"""
+
+
+# DuckDB form of normalize_tags, per distinct listed tag.
+NORMALIZE_TAGS_SQL = _normalize_tags_sql()

@@ -301,3 +301,20 @@ WHERE c.file_format IN ({formats}) AND c.os IS NOT NULL AND coalesce(len(c.arch)
 
 # DuckDB form of filter_indexable: landed files with an allowed format, an OS and an arch.
 FILTER_INDEXABLE_SQL = _filter_indexable_sql()
+
+
+def _flag_prereleases_sql() -> str:
+    num = "(0|[1-9][0-9]*)"
+    ident = "(0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*)"
+    semver_pre = (f"^{num}\\.{num}\\.{num}-{ident}(\\.{ident})*"
+                  "(\\+[0-9A-Za-z-]+(\\.[0-9A-Za-z-]+)*)?$")
+    return f"""
+WITH keys AS (SELECT DISTINCT release_tag FROM ({MERGE_RELEASES_SQL})),
+versions AS (SELECT release_tag, {tags.version_sql("release_tag")} AS version FROM keys)
+SELECT release_tag, version, coalesce(regexp_matches(version, '{semver_pre}'), false) AS is_prerelease
+FROM versions
+"""
+
+
+# DuckDB form of flag_prereleases, per distinct release key of the merged files.
+FLAG_PRERELEASES_SQL = _flag_prereleases_sql()

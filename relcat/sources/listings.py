@@ -146,3 +146,6 @@ SELECT name, source_id, tag_name,
        f.size AS size, CAST(0 AS BIGINT) AS download_count
 FROM wheels
 """
+
+# DuckDB form of union_sources: both listing kinds, nothing deduplicated.
+UNION_SOURCES_SQL = f"({GITHUB_ASSETS_SQL})\nUNION ALL\n({PYPI_ASSETS_SQL})"
