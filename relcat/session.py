@@ -51,14 +51,18 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name shared storage. Only when it is unset (local runs
-    and tests) a fresh folder is created under the system temporary directory.
+    On a cluster the setting must name shared storage, and a missing setting is an error.
+    Only in local mode, when it is unset (laptops and tests), a fresh folder is created
+    under the system temporary directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage: the jobs "
+                         "write intermediate tables there that every executor must read")
     local = tempfile.mkdtemp(prefix="relcat-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
