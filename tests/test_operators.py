@@ -110,3 +110,13 @@ def test_release_rollup(spark):
     assert got == {"1.0.0": (["darwin", "linux"], ["amd64", "arm64"], True, ["amd64", "arm64"]),
                    "2.0.0": (["windows"], ["386"], False, None)}
     assert releases.release_rollup(df).where(F.col("universal_binary_archs").isNotNull()).count() == 1
+
+
+def test_rank_by_is_dense_and_ordered_across_partitions(spark):
+    from relcat.operators import explore
+
+    rows = [(f"d{i % 7}", f"t{(i * 37) % 500:04d}") for i in range(500)]
+    df = spark.createDataFrame(rows, "name string, release_tag string").repartition(5)
+    ranked = explore.rank_by(df, [F.col("name"), F.col("release_tag")], "position")
+    got = sorted((r.position, r.name, r.release_tag) for r in ranked.collect())
+    assert got == [(i + 1, n, t) for i, (n, t) in enumerate(sorted(rows))]
