@@ -61,18 +61,22 @@ def decode_status(classified: DataFrame) -> DataFrame:
 def numbered_verdicts(filtered: DataFrame) -> DataFrame:
     """union_slices, number_symbols and attach_verdicts in one pass over the exports.
 
-    The exports are hash-partitioned by ``library_sha256`` once; the per-name verdict
+    Each export's code is decoded where it is read, and the exports (without their code
+    bytes) are hash-partitioned by ``library_sha256`` once; the per-name verdict
     aggregation and the per-library numbering window both run on that partitioning, so
     the branch shuffles the (large) export rows a single time. A library's rows are
     bounded by its own symbol table, so no task holds more than one binary's symbols.
     """
-    code = F.col("code")
-    decoded = filtered.repartition("library_sha256").withColumn(
-        "_const", stubs.constant_return(F.col("machine"), code))
+    # the code bytes are decoded before the shuffle, so only the constant crosses it
+    decoded = filtered.select(
+        "library_sha256", "symbol", "slice", "ordinal",
+        stubs.constant_return(F.col("machine"), F.col("code")).alias("_const"),
+        F.col("code").isNotNull().alias("_has_code"),
+    ).repartition("library_sha256")
     # the ordering is NULL for exports without code, and max_by skips NULL orderings
     best = decoded.groupBy("library_sha256", "symbol").agg(
         F.max_by(F.struct(F.col("_const").alias("c")),
-                 F.when(code.isNotNull(), F.struct("slice", "ordinal"))).alias("v"))
+                 F.when(F.col("_has_code"), F.struct("slice", "ordinal"))).alias("v"))
     w = Window.partitionBy("library_sha256").orderBy("symbol")
     c = F.col("v.c")
     return best.select(
