@@ -36,10 +36,21 @@ def decide_language(votes: DataFrame) -> DataFrame:
     return votes.withColumn("language", language)
 
 
-def detect_language(strings: DataFrame, libraries: DataFrame) -> DataFrame:
-    """Per library of ``libraries`` (distinct ``library_sha256``): votes and language."""
+def detect_language(strings: DataFrame, libraries: DataFrame, *, prefilter: bool = False) -> DataFrame:
+    """Per library of ``libraries`` (distinct ``library_sha256``): votes and language.
+
+    By default the votes of every library are counted first, with a map-side partial
+    aggregation, so only a few counts per library cross the shuffle and the strings
+    themselves never do; the result is then joined to ``libraries``. With ``prefilter``
+    (a small set of libraries, as in an incremental refresh) the strings are first
+    semi-joined to the set, which a broadcast makes cheap, so unrelated strings are not
+    evaluated.
+    """
     libs = libraries.select("library_sha256").distinct()
-    votes = string_votes(strings.join(libs, "library_sha256", "left_semi"))
+    if prefilter:
+        votes = string_votes(strings.join(libs, "library_sha256", "left_semi"))
+    else:
+        votes = string_votes(strings)
     joined = libs.join(votes, "library_sha256", "left").fillna(
         0, subset=list(_VOTE_COLUMNS.values()) + ["n_strings"])
     decided = decide_language(joined)

@@ -41,7 +41,7 @@ def language_detection_job(spark: SparkSession, folder: str, state_root: str,
         + [StructField("analysis_version", StringType())])
     stored = store.read("detections", stored_schema).where(F.col("analysis_version") == version)
     todo = targets.join(stored.select("library_sha256"), "library_sha256", "left_anti")
-    fresh = lang_ops.detect_language(build.inputs.binary_strings, todo)
+    fresh = lang_ops.detect_language(build.inputs.binary_strings, todo, prefilter=True)
     store.append({"detections": fresh.withColumn("analysis_version", F.lit(version))})
 
     results = (store.read("detections", stored_schema).where(F.col("analysis_version") == version)

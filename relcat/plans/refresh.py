@@ -110,7 +110,7 @@ def refresh_catalog(spark: SparkSession, folder: str, state_root: str, catalog_r
         symbols.filter_symbols(exports, build.darwin_libraries, build.prefixes))
     new_checked, new_slice_rejects = links.check_slices(
         build.inputs.link_entries.join(new_libs, "library_sha256", "left_semi"))
-    new_detected = lang_ops.detect_language(build.inputs.binary_strings, new_libs)
+    new_detected = lang_ops.detect_language(build.inputs.binary_strings, new_libs, prefilter=True)
 
     misses = split.where(~F.col("cached"))
     new_cache_rows = (misses.select("artifact_sha256").distinct()

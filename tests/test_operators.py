@@ -3,6 +3,7 @@ votes, slice agreement, library unpacking, repository languages and release roll
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from relcat.operators import language, links, releases, symbols
@@ -48,7 +49,8 @@ def test_filter_number_and_verdicts(spark):
     assert attached == verdicts
 
 
-def test_language_votes(spark):
+@pytest.mark.parametrize("prefilter", [False, True])
+def test_language_votes(spark, prefilter):
     rows = [("lib-unknown", i, "random_symbol") for i in range(199)] + [("lib-unknown", 199, "rust_panic")]
     rows += [("lib-rust", 0, "rust_panic"), ("lib-rust", 1, "_ZN4core3fmt5write17h0123456789abcdefE"),
              ("lib-go", 0, "runtime.gopanic"), ("lib-go", 1, "goroutine 1 [running]"),
@@ -56,7 +58,8 @@ def test_language_votes(spark):
     strings = spark.createDataFrame(rows, "library_sha256 string, offset long, value string")
     libs = spark.createDataFrame([(k,) for k in ["lib-unknown", "lib-rust", "lib-go", "lib-tie", "lib-empty"]],
                                  "library_sha256 string")
-    got = {r.library_sha256: (r.language, r.n_strings) for r in language.detect_language(strings, libs).collect()}
+    detected = language.detect_language(strings, libs, prefilter=prefilter)
+    got = {r.library_sha256: (r.language, r.n_strings) for r in detected.collect()}
     assert got["lib-unknown"] == ("unknown", 200)
     assert got["lib-rust"] == ("rust", 2)
     assert got["lib-go"] == ("go", 2)
