@@ -18,11 +18,20 @@ def filter_symbols(exports: DataFrame, darwin_libraries: DataFrame,
     the name first. An empty prefix list keeps every export. Imports that match are kept
     too. ``darwin_libraries`` holds the ``library_sha256`` of such libraries.
     """
+    prefixes = list(prefixes or [])
+    if prefixes:
+        # necessary condition, checked where the exports are read: the name, with or
+        # without its leading underscores, starts with a prefix. Only these candidates
+        # meet the join with the darwin libraries.
+        loose = F.regexp_replace("symbol", "^_+", "")
+        candidate = F.lit(False)
+        for p in prefixes:
+            candidate = candidate | F.col("symbol").startswith(p) | loose.startswith(p)
+        exports = exports.where(candidate)
     flagged = exports.join(darwin_libraries.select("library_sha256").distinct()
                            .withColumn("_darwin", F.lit(True)), "library_sha256", "left")
     symbol = F.when(F.col("_darwin"), F.regexp_replace("symbol", "^_+", "")).otherwise(F.col("symbol"))
     stripped = flagged.withColumn("symbol", symbol).drop("_darwin")
-    prefixes = list(prefixes or [])
     if not prefixes:
         return stripped
     keep = F.lit(False)
