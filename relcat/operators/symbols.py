@@ -111,3 +111,39 @@ def attach_verdicts(numbered: DataFrame, filtered: DataFrame) -> DataFrame:
         F.col("v.constant_return").cast("bigint").alias("constant_return"),
         F.col("v.return_status").alias("return_status"),
     )
+
+
+def _filter_symbols_sql() -> str:
+    from relcat.functions.assets import CLASSIFY_ASSETS_SQL, OPENABLE_FORMATS
+    from relcat.operators.releases import UNPACK_LIBRARIES_SQL
+    from relcat.sources.store import SCAN_ARTIFACTS_SQL
+
+    formats = ", ".join(f"'{f}'" for f in OPENABLE_FORMATS)
+    prefixes = " OR ".join(f"starts_with(symbol, '{p}')" for p in DEFAULT_PREFIXES)
+    return f"""
+WITH unpacked AS ({UNPACK_LIBRARIES_SQL}),
+classes AS ({CLASSIFY_ASSETS_SQL}),
+files AS ({SCAN_ARTIFACTS_SQL}),
+darwin AS (
+  SELECT DISTINCT u.library_sha256
+  FROM unpacked u JOIN files f ON f.artifact_sha256 = u.artifact_sha256
+  JOIN classes c ON c.artifact_name = f.artifact_name
+  WHERE c.os = 'darwin' AND c.file_format IN ({formats})),
+named AS (
+  SELECT e.library_sha256, e.slice, e.ordinal,
+         CASE WHEN d.library_sha256 IS NOT NULL THEN regexp_replace(e.symbol, '^_+', '')
+              ELSE e.symbol END AS symbol,
+         e.is_defined
+  FROM export_symbols e LEFT JOIN darwin d ON e.library_sha256 = d.library_sha256)
+SELECT * FROM named WHERE {prefixes}
+"""
+
+
+# DuckDB forms of filter_symbols (default prefix), union_slices and number_symbols.
+FILTER_SYMBOLS_SQL = _filter_symbols_sql()
+UNION_SLICES_SQL = f"SELECT DISTINCT library_sha256, symbol FROM ({FILTER_SYMBOLS_SQL})"
+NUMBER_SYMBOLS_SQL = f"""
+SELECT library_sha256, symbol,
+       row_number() OVER (PARTITION BY library_sha256 ORDER BY symbol) - 1 AS symbol_index
+FROM ({UNION_SLICES_SQL})
+"""
