@@ -87,3 +87,42 @@ SELECT e.library_sha256,
 FROM link_entries e JOIN agreeing a
   ON e.library_sha256 = a.library_sha256 AND e.slice = a.first_slice
 """
+
+
+def _classify_dependencies_sql() -> str:
+    from relcat.functions.assets import CLASSIFY_ASSETS_SQL, OPENABLE_FORMATS
+    from relcat.operators.releases import UNPACK_LIBRARIES_SQL
+    from relcat.sources.store import SCAN_ARTIFACTS_SQL
+
+    def any_prefix(expr: str, prefixes) -> str:
+        return "(" + " OR ".join(f"starts_with({expr}, '{p}')" for p in prefixes) + ")"
+
+    formats = ", ".join(f"'{f}'" for f in OPENABLE_FORMATS)
+    dlls = ", ".join(f"'{d}'" for d in deps.WINDOWS_SYSTEM_DLLS)
+    windows = (f"({any_prefix('lower(dependency)', deps.WINDOWS_SYSTEM_PREFIXES)} "
+               f"OR lower(dependency) IN ({dlls}) "
+               f"OR ({any_prefix('lower(dependency)', deps.WINDOWS_RUNTIME_FAMILIES)} "
+               f"AND ends_with(lower(dependency), '.dll')))")
+    return f"""
+WITH checked AS ({CHECK_SLICES_SQL}),
+unpacked AS ({UNPACK_LIBRARIES_SQL}),
+classes AS ({CLASSIFY_ASSETS_SQL}),
+files AS ({SCAN_ARTIFACTS_SQL}),
+library_os AS (
+  SELECT DISTINCT u.library_sha256, c.os
+  FROM unpacked u JOIN files f ON f.artifact_sha256 = u.artifact_sha256
+  JOIN classes c ON c.artifact_name = f.artifact_name
+  WHERE c.os IS NOT NULL AND c.file_format IN ({formats}))
+SELECT k.library_sha256, o.os, k.dependency_index, k.dependency,
+       regexp_extract(k.dependency, '[^/]*$') AS dependency_basename,
+       CASE WHEN o.os = 'linux' THEN {any_prefix('dependency', deps.LINUX_SYSTEM_PREFIXES)}
+            WHEN o.os IN ('darwin', 'macos') THEN {any_prefix('dependency', deps.DARWIN_SYSTEM_FOLDERS)}
+            WHEN o.os = 'windows' THEN {windows}
+            ELSE false END AS is_system
+FROM checked k JOIN library_os o ON k.library_sha256 = o.library_sha256
+"""
+
+
+# DuckDB form of classify_dependencies: each agreed link entry for each OS of the
+# artifacts holding the library.
+CLASSIFY_DEPENDENCIES_SQL = _classify_dependencies_sql()
