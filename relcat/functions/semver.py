@@ -210,3 +210,100 @@ def keep_version(version_text: Column, requirement: Column) -> Column:
     return let(parse_semver(version_text), lambda parsed: F.when(
         requirement.isNull() | parsed.isNull(), True).otherwise(
         F.coalesce(satisfies(parsed, requirement), F.lit(True))))
+
+
+def _filter_versions_sql() -> str:
+    from relcat.functions.tags import NORMALIZE_TAGS_SQL
+    from relcat.sources.listings import UNION_SOURCES_SQL
+
+    num = "(0|[1-9][0-9]*)"
+    ident = "(?:0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*)"
+    semver = (f"^{num}\\.{num}\\.{num}(?:-({ident}(?:\\.{ident})*))?"
+              "(?:\\+[0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*)?$")
+    part = "(\\*|[xX]|0|[1-9][0-9]*)"
+    comparator = (f"^(=|>=|<=|>|<|~|\\^)?\\s*{part}(?:\\.{part})?(?:\\.{part})?"
+                  "(?:-([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$")
+
+    def pre_key(pre: str) -> str:
+        # precedence key of a pre-release: the empty one sorts after all others
+        return (f"CASE WHEN {pre} = '' THEN {{'e': 1, 'ids': []}} ELSE {{'e': 0, 'ids': "
+                f"list_transform(string_split({pre}, '.'), lambda x: CASE WHEN regexp_matches(x, '^[0-9]+$') "
+                f"THEN {{'a': 0, 'n': TRY_CAST(x AS HUGEINT), 't': ''}} ELSE {{'a': 1, 'n': CAST(0 AS HUGEINT), 't': x}} END)}} END")
+
+    wild = "IN ('*', 'x', 'X')"
+    return f"""
+WITH assets AS ({UNION_SOURCES_SQL}),
+tags AS ({NORMALIZE_TAGS_SQL}),
+keyed AS (
+  SELECT a.*, t.release_tag, t.version
+  FROM assets a LEFT JOIN tags t ON a.tag_name IS NOT DISTINCT FROM t.tag_name),
+comps AS (
+  SELECT r.name, trim(c, ' \t\n\r') AS c
+  FROM driver_registry r, unnest(string_split(r.version_req, ',')) AS s(c)
+  WHERE r.version_req IS NOT NULL),
+parts AS (
+  SELECT name, regexp_matches(c, '{comparator}') AS shaped,
+         regexp_extract(c, '{comparator}', ['op', 'ms', 'mis', 'ps', 'pre', 'build']) AS p
+  FROM comps),
+checked AS (
+  SELECT name, p, shaped
+         AND NOT (p.ms {wild} AND ((p.mis <> '' AND p.mis NOT {wild}) OR (p.ps <> '' AND p.ps NOT {wild})))
+         AND NOT (p.mis {wild} AND p.ps <> '' AND p.ps NOT {wild})
+         AND ((p.pre = '' AND p.build = '')
+              OR (p.ms NOT IN ('', '*', 'x', 'X') AND p.mis NOT IN ('', '*', 'x', 'X')
+                  AND p.ps NOT IN ('', '*', 'x', 'X'))) AS ok
+  FROM parts),
+valid_ranges AS (SELECT name FROM checked GROUP BY name HAVING bool_and(ok)),
+bounds AS (
+  SELECT name,
+         CASE WHEN p.op <> '' THEN p.op
+              WHEN p.ms {wild} OR p.mis {wild} OR p.ps {wild} THEN '='
+              ELSE '^' END AS op,
+         CASE WHEN p.ms NOT IN ('', '*', 'x', 'X') THEN TRY_CAST(p.ms AS BIGINT) END AS c_major,
+         CASE WHEN p.mis NOT IN ('', '*', 'x', 'X') THEN TRY_CAST(p.mis AS BIGINT) END AS c_minor,
+         CASE WHEN p.ps NOT IN ('', '*', 'x', 'X') THEN TRY_CAST(p.ps AS BIGINT) END AS c_patch,
+         p.pre AS cpre, {pre_key('p.pre')} AS ckey
+  FROM checked WHERE name IN (SELECT name FROM valid_ranges)),
+versions AS (
+  SELECT DISTINCT name, version, regexp_extract(version, '{semver}', ['major', 'minor', 'patch', 'pre']) AS v
+  FROM keyed WHERE regexp_matches(version, '{semver}')),
+parsed AS (
+  SELECT name, version, TRY_CAST(v.major AS BIGINT) AS v_major, TRY_CAST(v.minor AS BIGINT) AS v_minor, TRY_CAST(v.patch AS BIGINT) AS v_patch,
+         v.pre AS vpre, {pre_key('v.pre')} AS vkey
+  FROM versions),
+evaluated AS (
+  SELECT parsed.name, version, vpre,
+    CASE
+      WHEN c_major IS NULL THEN true
+      WHEN op IN ('=', '>=', '<=') AND v_major = c_major AND (c_minor IS NULL OR v_minor = c_minor) AND (c_patch IS NULL OR v_patch = c_patch)
+           AND vpre = cpre THEN true
+      WHEN op IN ('>', '>=') THEN
+        CASE WHEN v_major <> c_major THEN v_major > c_major WHEN c_minor IS NULL THEN false WHEN v_minor <> c_minor THEN v_minor > c_minor
+             WHEN c_patch IS NULL THEN false WHEN v_patch <> c_patch THEN v_patch > c_patch ELSE vkey > ckey END
+      WHEN op IN ('<', '<=') THEN
+        CASE WHEN v_major <> c_major THEN v_major < c_major WHEN c_minor IS NULL THEN false WHEN v_minor <> c_minor THEN v_minor < c_minor
+             WHEN c_patch IS NULL THEN false WHEN v_patch <> c_patch THEN v_patch < c_patch ELSE vkey < ckey END
+      WHEN op = '=' THEN false
+      WHEN op = '~' THEN
+        CASE WHEN v_major <> c_major THEN false WHEN c_minor IS NOT NULL AND v_minor <> c_minor THEN false
+             WHEN c_patch IS NOT NULL AND v_patch <> c_patch THEN v_patch > c_patch ELSE vkey >= ckey END
+      ELSE
+        CASE WHEN v_major <> c_major THEN false WHEN c_minor IS NULL THEN true
+             WHEN c_patch IS NULL THEN (CASE WHEN c_major > 0 THEN v_minor >= c_minor ELSE v_minor = c_minor END)
+             WHEN c_major > 0 THEN (CASE WHEN v_minor <> c_minor THEN v_minor > c_minor WHEN v_patch <> c_patch THEN v_patch > c_patch ELSE vkey >= ckey END)
+             WHEN c_minor > 0 THEN (CASE WHEN v_minor <> c_minor THEN false WHEN v_patch <> c_patch THEN v_patch > c_patch ELSE vkey >= ckey END)
+             ELSE (CASE WHEN v_minor <> c_minor OR v_patch <> c_patch THEN false ELSE vkey >= ckey END) END
+    END AS ok,
+    cpre <> '' AND c_major = v_major AND c_minor = v_minor AND c_patch = v_patch AS pre_compatible
+  FROM parsed JOIN bounds ON parsed.name = bounds.name),
+verdicts AS (
+  SELECT name, version, bool_and(ok) AND (min(vpre) = '' OR bool_or(pre_compatible)) AS kept
+  FROM evaluated GROUP BY name, version)
+SELECT k.name, k.source_id, k.tag_name, k.release_tag, k.version, k.published_at, k.artifact_name, k.size
+FROM keyed k LEFT JOIN verdicts v ON k.name = v.name AND k.version = v.version
+WHERE coalesce(v.kept, true)
+"""
+
+
+# DuckDB form of filter_versions: listed assets whose version passes the driver's range.
+FILTER_VERSIONS_SQL = _filter_versions_sql()
