@@ -212,7 +212,13 @@ def keep_version(version_text: Column, requirement: Column) -> Column:
         F.coalesce(satisfies(parsed, requirement), F.lit(True))))
 
 
-def _filter_versions_sql() -> str:
+_FILTER_VERSIONS_COLUMNS = ("name, source_id, tag_name, release_tag, version, published_at, "
+                            "artifact_name, size")
+
+
+def filter_versions_sql(columns: str = _FILTER_VERSIONS_COLUMNS) -> str:
+    """DuckDB form of the version-range filter over the listed assets, returning
+    ``columns`` of the kept asset rows."""
     from relcat.functions.tags import NORMALIZE_TAGS_SQL
     from relcat.sources.listings import UNION_SOURCES_SQL
 
@@ -299,11 +305,11 @@ evaluated AS (
 verdicts AS (
   SELECT name, version, bool_and(ok) AND (min(vpre) = '' OR bool_or(pre_compatible)) AS kept
   FROM evaluated GROUP BY name, version)
-SELECT k.name, k.source_id, k.tag_name, k.release_tag, k.version, k.published_at, k.artifact_name, k.size
+SELECT {", ".join("k." + c.strip() for c in columns.split(","))}
 FROM keyed k LEFT JOIN verdicts v ON k.name = v.name AND k.version = v.version
 WHERE coalesce(v.kept, true)
 """
 
 
 # DuckDB form of filter_versions: listed assets whose version passes the driver's range.
-FILTER_VERSIONS_SQL = _filter_versions_sql()
+FILTER_VERSIONS_SQL = filter_versions_sql()
