@@ -216,12 +216,10 @@ _FILTER_VERSIONS_COLUMNS = ("name, source_id, tag_name, release_tag, version, pu
                             "artifact_name, size")
 
 
-def filter_versions_sql(columns: str = _FILTER_VERSIONS_COLUMNS) -> str:
-    """DuckDB form of the version-range filter over the listed assets, returning
-    ``columns`` of the kept asset rows."""
-    from relcat.functions.tags import NORMALIZE_TAGS_SQL
-    from relcat.sources.listings import UNION_SOURCES_SQL
-
+def range_verdicts_ctes() -> str:
+    """DuckDB CTEs that decide, for each (name, version) of a relation named ``keyed``,
+    whether the version passes the driver's range (``verdicts``: name, version, kept).
+    Versions that are not strict semver and drivers without a valid range get no row."""
     num = "(0|[1-9][0-9]*)"
     ident = "(?:0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*)"
     semver = (f"^{num}\\.{num}\\.{num}(?:-({ident}(?:\\.{ident})*))?"
@@ -238,11 +236,6 @@ def filter_versions_sql(columns: str = _FILTER_VERSIONS_COLUMNS) -> str:
 
     wild = "IN ('*', 'x', 'X')"
     return f"""
-WITH assets AS ({UNION_SOURCES_SQL}),
-tags AS ({NORMALIZE_TAGS_SQL}),
-keyed AS (
-  SELECT a.*, t.release_tag, t.version
-  FROM assets a LEFT JOIN tags t ON a.tag_name IS NOT DISTINCT FROM t.tag_name),
 comps AS (
   SELECT r.name, trim(c, ' \t\n\r') AS c
   FROM driver_registry r, unnest(string_split(r.version_req, ',')) AS s(c)
@@ -305,6 +298,22 @@ evaluated AS (
 verdicts AS (
   SELECT name, version, bool_and(ok) AND (min(vpre) = '' OR bool_or(pre_compatible)) AS kept
   FROM evaluated GROUP BY name, version)
+"""
+
+
+def filter_versions_sql(columns: str = _FILTER_VERSIONS_COLUMNS) -> str:
+    """DuckDB form of the version-range filter over the listed assets, returning
+    ``columns`` of the kept asset rows."""
+    from relcat.functions.tags import NORMALIZE_TAGS_SQL
+    from relcat.sources.listings import UNION_SOURCES_SQL
+
+    return f"""
+WITH assets AS ({UNION_SOURCES_SQL}),
+tags AS ({NORMALIZE_TAGS_SQL}),
+keyed AS (
+  SELECT a.*, t.release_tag, t.version
+  FROM assets a LEFT JOIN tags t ON a.tag_name IS NOT DISTINCT FROM t.tag_name),
+{range_verdicts_ctes().strip()}
 SELECT {", ".join("k." + c.strip() for c in columns.split(","))}
 FROM keyed k LEFT JOIN verdicts v ON k.name = v.name AND k.version = v.version
 WHERE coalesce(v.kept, true)

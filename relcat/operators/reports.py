@@ -199,3 +199,85 @@ def require_no_missing(missing: DataFrame) -> None:
     names = [r["name"] for r in missing.limit(20).collect()]
     if names:
         raise MissingDriversError(f"drivers missing from the catalogue: {names}")
+
+
+def _catalogue_ctes() -> str:
+    """DuckDB CTEs over the input tables: ``libs`` (library rows without language),
+    ``releases`` (one row per driver and release key) and ``latest`` (each driver's
+    newest release), used by the report forms below."""
+    from relcat.functions.assets import CLASSIFY_ASSETS_SQL, INDEXABLE_FORMATS, OPENABLE_FORMATS
+    from relcat.functions.semver import range_verdicts_ctes
+    from relcat.functions.tags import version_sql
+    from relcat.operators.releases import MERGE_RELEASES_SQL, UNPACK_LIBRARIES_SQL
+    from relcat.plans.catalog import DEFAULT_AS_OF
+
+    indexable = ", ".join(f"'{f}'" for f in INDEXABLE_FORMATS)
+    openable = ", ".join(f"'{f}'" for f in OPENABLE_FORMATS)
+    return f"""
+WITH merged AS ({MERGE_RELEASES_SQL}),
+classes AS ({CLASSIFY_ASSETS_SQL}),
+unpacked AS ({UNPACK_LIBRARIES_SQL}),
+indexed AS (
+  SELECT m.file_id, m.name, m.release_tag, {version_sql("m.release_tag")} AS version,
+         coalesce(m.published_at, TIMESTAMP '{DEFAULT_AS_OF}') AS published_date,
+         c.os, c.arch, c.file_format, f.artifact_sha256
+  FROM merged m JOIN artifact_files f ON f.file_id = m.file_id
+  JOIN classes c ON c.artifact_name = m.artifact_name
+  WHERE c.file_format IN ({indexable}) AND c.os IS NOT NULL AND coalesce(len(c.arch), 0) > 0),
+keyed AS (SELECT DISTINCT name, version FROM indexed),
+{range_verdicts_ctes().strip()},
+libs AS (
+  SELECT i.*, u.library_name, u.library_size_bytes, u.library_sha256
+  FROM indexed i LEFT JOIN verdicts v ON i.name = v.name AND i.version = v.version
+  JOIN unpacked u ON u.artifact_sha256 = i.artifact_sha256
+  WHERE coalesce(v.kept, true) AND i.file_format IN ({openable})),
+releases AS (
+  SELECT name, release_tag, max(published_date) AS published_date, min(version) AS version
+  FROM libs GROUP BY name, release_tag),
+latest AS (
+  SELECT name, release_tag AS latest_tag, published_date AS latest_date FROM releases
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY published_date DESC, release_tag DESC) = 1)
+"""
+
+
+_CATALOGUE = _catalogue_ctes()
+
+# DuckDB forms of the catalogue reports, each over the CTEs above.
+LIBRARY_SIZE_PROFILE_SQL = _CATALOGUE + """
+SELECT l.name,
+       CAST(min(l.library_size_bytes) AS DOUBLE) AS min_size,
+       CAST(quantile_cont(l.library_size_bytes, 0.25) AS DOUBLE) AS q1,
+       CAST(quantile_cont(l.library_size_bytes, 0.5) AS DOUBLE) AS median,
+       CAST(quantile_cont(l.library_size_bytes, 0.75) AS DOUBLE) AS q3,
+       CAST(max(l.library_size_bytes) AS DOUBLE) AS max_size,
+       CAST(min(l.library_size_bytes) FILTER (WHERE l.release_tag = t.latest_tag) AS DOUBLE) AS latest_min,
+       CAST(max(l.library_size_bytes) FILTER (WHERE l.release_tag = t.latest_tag) AS DOUBLE) AS latest_max
+FROM libs l JOIN latest t ON l.name = t.name
+GROUP BY l.name
+ORDER BY median DESC, l.name
+"""
+
+LATEST_RELEASE_SQL = _CATALOGUE + "SELECT name, latest_tag, latest_date FROM latest"
+
+RELEASES_PER_DRIVER_SQL = _CATALOGUE + """
+SELECT name, count(*) AS release_count FROM releases GROUP BY name ORDER BY release_count DESC, name
+"""
+
+RELEASE_SPAN_SQL = _CATALOGUE + """
+, firsts AS (
+  SELECT name, published_date, version FROM releases
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY published_date, release_tag) = 1),
+lasts AS (
+  SELECT name, published_date, version FROM releases
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY published_date DESC, release_tag DESC) = 1)
+SELECT f.name, f.published_date AS first_release_date, f.version AS first_release_version,
+       l.published_date AS latest_release_date, l.version AS latest_release_version
+FROM firsts f JOIN lasts l ON f.name = l.name
+"""
+
+PLATFORM_COVERAGE_SQL = _CATALOGUE + """
+, latest_libs AS (
+  SELECT l.name, l.os, unnest(l.arch) AS arch
+  FROM libs l JOIN latest t ON l.name = t.name AND l.release_tag = t.latest_tag)
+SELECT name, os, arch, count(*) AS library_count FROM latest_libs GROUP BY name, os, arch
+"""
