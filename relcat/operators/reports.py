@@ -281,3 +281,54 @@ PLATFORM_COVERAGE_SQL = _CATALOGUE + """
   FROM libs l JOIN latest t ON l.name = t.name AND l.release_tag = t.latest_tag)
 SELECT name, os, arch, count(*) AS library_count FROM latest_libs GROUP BY name, os, arch
 """
+
+
+def _with_symbols() -> str:
+    from relcat.operators.symbols import NUMBER_SYMBOLS_SQL
+
+    return _CATALOGUE + f"""
+, numbered AS ({NUMBER_SYMBOLS_SQL}),
+symbol_rows AS (
+  SELECT l.name, l.release_tag, n.symbol
+  FROM libs l JOIN numbered n ON l.library_sha256 = n.library_sha256)
+"""
+
+
+SYMBOLS_PER_DRIVER_SQL = _with_symbols() + """
+SELECT name, count(DISTINCT symbol) AS symbol_count FROM symbol_rows GROUP BY name
+ORDER BY symbol_count DESC, name
+"""
+
+SYMBOL_DRIFT_SQL = _with_symbols() + """
+, present AS (SELECT DISTINCT name, release_tag, symbol FROM symbol_rows),
+sequence AS (
+  SELECT name, release_tag,
+         lag(release_tag) OVER (PARTITION BY name ORDER BY published_date, release_tag) AS previous_tag
+  FROM releases),
+pairs AS (SELECT * FROM sequence WHERE previous_tag IS NOT NULL)
+SELECT p.name, p.release_tag, c.symbol, 'added' AS change
+FROM pairs p JOIN present c ON c.name = p.name AND c.release_tag = p.release_tag
+WHERE NOT EXISTS (SELECT 1 FROM present b WHERE b.name = p.name AND b.release_tag = p.previous_tag
+                  AND b.symbol = c.symbol)
+UNION ALL
+SELECT p.name, p.release_tag, b.symbol, 'removed' AS change
+FROM pairs p JOIN present b ON b.name = p.name AND b.release_tag = p.previous_tag
+WHERE NOT EXISTS (SELECT 1 FROM present c WHERE c.name = p.name AND c.release_tag = p.release_tag
+                  AND c.symbol = b.symbol)
+"""
+
+RELEASE_ROLLUP_SQL = _CATALOGUE + """
+SELECT name, release_tag,
+       list_sort(list_distinct(list(os))) AS os,
+       list_sort(list_distinct(flatten(list(arch)))) AS arch,
+       bool_or(len(arch) > 1) AS has_universal_binary,
+       CASE WHEN bool_or(len(arch) > 1)
+            THEN list_sort(list_distinct(flatten(list(arch) FILTER (WHERE len(arch) > 1)))) END
+         AS universal_binary_archs
+FROM libs GROUP BY name, release_tag
+"""
+
+MARK_LATEST_SQL = _CATALOGUE + """
+SELECT l.name, l.release_tag, coalesce(l.release_tag = t.latest_tag, false) AS is_latest
+FROM libs l LEFT JOIN latest t ON l.name = t.name
+"""
