@@ -332,3 +332,45 @@ MARK_LATEST_SQL = _CATALOGUE + """
 SELECT l.name, l.release_tag, coalesce(l.release_tag = t.latest_tag, false) AS is_latest
 FROM libs l LEFT JOIN latest t ON l.name = t.name
 """
+
+
+def _index_totals_sql() -> str:
+    from relcat.operators.links import CHECK_SLICES_SQL
+    from relcat.sources.registry import REGISTRY_SOURCES_SQL
+
+    return _with_symbols() + f"""
+, agreed_links AS ({CHECK_SLICES_SQL}),
+valid_sources AS ({REGISTRY_SOURCES_SQL})
+SELECT 'drivers' AS table_name, count(DISTINCT name) AS row_count FROM valid_sources
+UNION ALL SELECT 'releases', count(*) FROM releases
+UNION ALL SELECT 'libraries', count(*) FROM libs
+UNION ALL SELECT 'symbols', count(*) FROM symbol_rows
+UNION ALL SELECT 'dependencies', count(*)
+          FROM libs l JOIN agreed_links c ON l.library_sha256 = c.library_sha256
+"""
+
+
+INDEX_TOTALS_SQL = _index_totals_sql()
+
+BUILD_RELEASES_TABLE_SQL = _CATALOGUE + """
+, urls AS (SELECT DISTINCT m.name, m.release_tag, m.html_url FROM merged m),
+rollup AS (
+  SELECT name, release_tag,
+         list_sort(list_distinct(list(os))) AS os,
+         list_sort(list_distinct(flatten(list(arch)))) AS arch,
+         bool_or(len(arch) > 1) AS has_universal_binary,
+         CASE WHEN bool_or(len(arch) > 1)
+              THEN list_sort(list_distinct(flatten(list(arch) FILTER (WHERE len(arch) > 1)))) END
+           AS universal_binary_archs
+  FROM libs GROUP BY name, release_tag)
+SELECT r.name, r.release_tag, r.version, r.published_date,
+       coalesce((SELECT max(u.html_url) FROM urls u WHERE u.name = r.name AND u.release_tag = r.release_tag), '')
+         AS release_url,
+       o.os, o.arch, o.has_universal_binary, o.universal_binary_archs,
+       coalesce(r.release_tag = t.latest_tag, false) AS is_latest,
+       coalesce(regexp_matches(r.version, '^(0|[1-9][0-9]*)\\.(0|[1-9][0-9]*)\\.(0|[1-9][0-9]*)-(0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*)(\\.(0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*))*(\\+[0-9A-Za-z-]+(\\.[0-9A-Za-z-]+)*)?$'), false)
+         AS is_prerelease
+FROM releases r JOIN rollup o ON r.name = o.name AND r.release_tag = o.release_tag
+LEFT JOIN latest t ON r.name = t.name
+ORDER BY r.name, r.release_tag
+"""
