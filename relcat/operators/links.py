@@ -89,20 +89,26 @@ FROM link_entries e JOIN agreeing a
 """
 
 
+def system_dependency_sql(os_expr: str, dep_expr: str) -> str:
+    """DuckDB form of the system-library rule of :func:`relcat.functions.deps.is_system`."""
+    def any_prefix(expr: str, prefixes) -> str:
+        return "(" + " OR ".join(f"starts_with({expr}, '{p}')" for p in prefixes) + ")"
+
+    low = f"lower({dep_expr})"
+    dlls = ", ".join(f"'{d}'" for d in deps.WINDOWS_SYSTEM_DLLS)
+    windows = (f"({any_prefix(low, deps.WINDOWS_SYSTEM_PREFIXES)} OR {low} IN ({dlls}) "
+               f"OR ({any_prefix(low, deps.WINDOWS_RUNTIME_FAMILIES)} AND ends_with({low}, '.dll')))")
+    return (f"CASE WHEN {os_expr} = 'linux' THEN {any_prefix(dep_expr, deps.LINUX_SYSTEM_PREFIXES)} "
+            f"WHEN {os_expr} IN ('darwin', 'macos') THEN {any_prefix(dep_expr, deps.DARWIN_SYSTEM_FOLDERS)} "
+            f"WHEN {os_expr} = 'windows' THEN {windows} ELSE false END")
+
+
 def _classify_dependencies_sql() -> str:
     from relcat.functions.assets import CLASSIFY_ASSETS_SQL, OPENABLE_FORMATS
     from relcat.operators.releases import UNPACK_LIBRARIES_SQL
     from relcat.sources.store import SCAN_ARTIFACTS_SQL
 
-    def any_prefix(expr: str, prefixes) -> str:
-        return "(" + " OR ".join(f"starts_with({expr}, '{p}')" for p in prefixes) + ")"
-
     formats = ", ".join(f"'{f}'" for f in OPENABLE_FORMATS)
-    dlls = ", ".join(f"'{d}'" for d in deps.WINDOWS_SYSTEM_DLLS)
-    windows = (f"({any_prefix('lower(dependency)', deps.WINDOWS_SYSTEM_PREFIXES)} "
-               f"OR lower(dependency) IN ({dlls}) "
-               f"OR ({any_prefix('lower(dependency)', deps.WINDOWS_RUNTIME_FAMILIES)} "
-               f"AND ends_with(lower(dependency), '.dll')))")
     return f"""
 WITH checked AS ({CHECK_SLICES_SQL}),
 unpacked AS ({UNPACK_LIBRARIES_SQL}),
@@ -115,10 +121,7 @@ library_os AS (
   WHERE c.os IS NOT NULL AND c.file_format IN ({formats}))
 SELECT k.library_sha256, o.os, k.dependency_index, k.dependency,
        regexp_extract(k.dependency, '[^/]*$') AS dependency_basename,
-       CASE WHEN o.os = 'linux' THEN {any_prefix('dependency', deps.LINUX_SYSTEM_PREFIXES)}
-            WHEN o.os IN ('darwin', 'macos') THEN {any_prefix('dependency', deps.DARWIN_SYSTEM_FOLDERS)}
-            WHEN o.os = 'windows' THEN {windows}
-            ELSE false END AS is_system
+       {system_dependency_sql("o.os", "k.dependency")} AS is_system
 FROM checked k JOIN library_os o ON k.library_sha256 = o.library_sha256
 """
 

@@ -374,3 +374,32 @@ FROM releases r JOIN rollup o ON r.name = o.name AND r.release_tag = o.release_t
 LEFT JOIN latest t ON r.name = t.name
 ORDER BY r.name, r.release_tag
 """
+
+
+def _with_dependencies() -> str:
+    from relcat.operators.links import CHECK_SLICES_SQL, system_dependency_sql
+
+    return _CATALOGUE + f"""
+, agreed_links AS ({CHECK_SLICES_SQL}),
+dependency_rows AS (
+  SELECT l.name, l.release_tag, l.version, l.os, l.arch, l.library_name, c.dependency,
+         regexp_extract(c.dependency, '[^/]*$') AS dependency_basename, c.dependency_index,
+         {system_dependency_sql("l.os", "c.dependency")} AS is_system,
+         coalesce(l.release_tag = t.latest_tag, false) AS is_latest
+  FROM libs l JOIN agreed_links c ON l.library_sha256 = c.library_sha256
+  LEFT JOIN latest t ON l.name = t.name)
+"""
+
+
+BUILD_DEPENDENCIES_TABLE_SQL = _with_dependencies() + "SELECT * FROM dependency_rows"
+
+EXTERNAL_DEPENDENCIES_SQL = _with_dependencies() + """
+SELECT name, count(*) AS dep_count FROM dependency_rows WHERE is_latest AND NOT is_system
+GROUP BY name ORDER BY dep_count DESC, name
+"""
+
+DEPENDENCY_POPULARITY_SQL = _with_dependencies() + """
+SELECT os, dependency_basename, count(DISTINCT name) AS driver_count, count(*) AS link_rows
+FROM dependency_rows WHERE is_latest AND NOT is_system
+GROUP BY os, dependency_basename ORDER BY driver_count DESC, os, dependency_basename
+"""
