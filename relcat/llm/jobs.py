@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from relcat.llm import language_id, licenses, near_dedup, pii, token_counts as token_count
+from relcat.llm import decontamination, language_id, licenses, line_dedup, mixing, near_dedup, pii, token_counts as token_count
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,33 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = pii.personal_data(read(spark, folder, "documents"))
     return (found.withColumn("base_sha256", F.sha2(pii.span_text(F.col("base")), 256))
             .withColumn("spans", pii.span_text(F.concat("base", "added"))).drop("base", "added"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item."""
+    return decontamination.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that repeat others."""
+    return line_dedup.deduplicate_lines(read(spark, folder, "documents"))
+
+
+def form(text: Column) -> Column:
+    """What kind of text it is, used as its topic: a table, a list, figures or prose."""
+    size = F.greatest(F.char_length(text), F.lit(1))
+
+    def share(characters: str) -> Column:
+        return (size - F.char_length(F.translate(text, characters, ""))) / size
+
+    return (F.when(share("|\t") > 0.01, "table").when(share("0123456789") > 0.1, "figures")
+            .when(share("\n") > 0.02, "list").otherwise("prose"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of documents whose tokens are balanced over sources, languages and topics."""
+    return mix_documents(read(spark, folder, "documents"))
+
+
+def mix_documents(documents: DataFrame) -> DataFrame:
+    return mixing.mix(documents, {"source": F.col("source"), "lang": F.col("lang"), "topic": form(F.col("text"))})
