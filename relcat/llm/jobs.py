@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from relcat.llm import decontamination, language_id, licenses, line_dedup, mixing, near_dedup, pii, token_counts as token_count
+from relcat.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pii, token_counts as token_count
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(documents: DataFrame) -> DataFrame:
     return mixing.mix(documents, {"source": F.col("source"), "lang": F.col("lang"), "topic": form(F.col("text"))})
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked at a cosine similarity of 0.95 or more."""
+    return embedding_dedup.near_duplicate_vectors(read(spark, folder, "embeddings"))
