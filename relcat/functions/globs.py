@@ -60,12 +60,16 @@ def _compile_glob(pattern: str) -> str | None:
             k = 0
             while k < len(members):
                 if k + 2 < len(members) and members[k + 1] == "-":
-                    body.append(re.escape(members[k]) + "-" + re.escape(members[k + 2]))
+                    if members[k] <= members[k + 2]:  # a reversed range holds no character
+                        body.append(re.escape(members[k]) + "-" + re.escape(members[k + 2]))
                     k += 3
                 else:
                     body.append(re.escape(members[k]))
                     k += 1
-            out.append("[" + ("^" if negate else "") + "".join(body) + "]")
+            if body:
+                out.append("[" + ("^" if negate else "") + "".join(body) + "]")
+            else:
+                out.append("." if negate else "(?!)")
             i = j + 1
         else:
             out.append(re.escape(ch))

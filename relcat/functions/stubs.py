@@ -67,14 +67,16 @@ X86_OTHER = [
     "(?:4[0-7])?B[8-F]" + _H + "{8}",             # mov r32, imm32
     "4[8-F]B[8-F]" + _H + "{16}",                 # mov r64, imm64
     "66B[8-F]" + _H + "{4}",                      # mov r16, imm16
-    "(?:66)?" + REX + "C7" + MODRM + _H + "{8}",  # mov r/m, imm32
+    "66" + REX + "C7" + MODRM + _H + "{4}",       # mov r/m, imm16
+    REX + "C7" + MODRM + _H + "{8}",              # mov r/m, imm32
     REX + "C6" + MODRM + _H + "{2}",              # mov r/m8, imm8
     # ALU, mov, test, xchg and lea between a register and r/m
     "(?:66)?" + REX + "(?:0[0-3]|0[89AB]|1[0-3]|1[89AB]|2[0-3]|2[89AB]|3[0-3]|3[89AB]"
     "|8[4-9A-D]|63)" + MODRM,
     "(?:66)?" + REX + "0F(?:B6|B7|BE|BF|AF|4" + _H + "|9" + _H + ")" + MODRM,
     "(?:66)?" + REX + "83" + MODRM + _H + "{2}",  # ALU r/m, imm8
-    "(?:66)?" + REX + "81" + MODRM + _H + "{8}",  # ALU r/m, imm32
+    "66" + REX + "81" + MODRM + _H + "{4}",       # ALU r/m, imm16
+    REX + "81" + MODRM + _H + "{8}",              # ALU r/m, imm32
     REX + "80" + MODRM + _H + "{2}",              # ALU r/m8, imm8
     REX + "C1" + MODRM + _H + "{2}",              # shift by imm8
     REX + "D[13]" + MODRM,                        # shift by 1 or CL

@@ -161,7 +161,10 @@ def analysis_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_libraries(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild.shared(spark, folder).unpacked
+    """The library of each opened archive; archives without one go to a rejects table."""
+    build = CatalogBuild.shared(spark, folder)
+    build.unpack_rejects.write.parquet(scratch_path(spark, "unpack-rejects"))
+    return build.unpacked
 
 
 # ---- binaries: symbols, stubs, links, strings ---------------------------------------------
@@ -214,7 +217,10 @@ def scan_imports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_slices(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild.shared(spark, folder).checked_links[0]
+    """Link lists that all slices share; libraries whose slices differ go to a rejects table."""
+    kept, rejects = CatalogBuild.shared(spark, folder).checked_links
+    rejects.write.parquet(scratch_path(spark, "slice-rejects"))
+    return kept
 
 
 def classify_dependencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,9 +345,11 @@ def query_index(spark: SparkSession, folder: str, sql: str = LIBRARIES_BY_OS_SQL
     return index.query_index(spark, tables, sql, args if args is not None else {"os": "linux"})
 
 
-def refresh_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_plan.refresh_catalog(spark, folder, scratch_path(spark, "refresh-state"),
-                                        scratch_path(spark, "catalog"))
+def refresh_catalog_job(spark: SparkSession, folder: str, state: str | None = None,
+                        catalog: str | None = None) -> DataFrame:
+    """Refresh the catalogue; pass the ``state`` and ``catalog`` folders of the last run to reuse its results."""
+    return refresh_plan.refresh_catalog(spark, folder, state or scratch_path(spark, "refresh-state"),
+                                        catalog or scratch_path(spark, "catalog"))
 
 
 def stream_artifact_ingest(spark: SparkSession, folder: str) -> DataFrame:

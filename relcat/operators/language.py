@@ -93,11 +93,11 @@ def audit_labels(drivers: DataFrame, repo_languages: DataFrame, mode: str = "nor
     ``exact`` compares case-sensitively with a missing label read as 'Unknown';
     ``normalised`` lower-cases both and maps c++, objective-c and objective-c++ to cpp,
     objc and objcpp; ``prefix`` accepts either normalised label as a prefix of the other.
-    A NULL assigned language never matches. ``accuracy`` is the match rate over all rows.
+    Every driver with a repository has a row; a NULL assigned language never matches. ``accuracy`` is the match rate over all rows.
     """
     first_repo = repo_languages.groupBy("name").agg(
         F.min_by("expected_label", "repo").alias("expected"))
-    rows = drivers.select("name", F.col("language").alias("assigned")).join(first_repo, "name", "inner")
+    rows = first_repo.join(drivers.select("name", F.col("language").alias("assigned")), "name", "left")
     a, e = F.col("assigned"), F.col("expected")
     if mode == "exact":
         matched = a == F.coalesce(e, F.lit("Unknown"))

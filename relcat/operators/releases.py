@@ -21,7 +21,7 @@ def merge_releases(scanned: DataFrame, sources: DataFrame, metadata: DataFrame)
     release; flat-layout files (NULL source) rank after all sources. Only drivers with
     valid sources take part, and releases without files do not appear.
     """
-    pos = sources.select("name", "source_id", "source_pos")
+    pos = sources.groupBy("name", "source_id").agg(F.min("source_pos").alias("source_pos"))
     files = scanned.join(sources.select("name").distinct(), "name", "left_semi")
     files = files.join(pos, ["name", "source_id"], "left")
     rank = (F.when(F.col("source_id").isNull(), F.lit(_FLAT_LAYOUT_POS))
@@ -264,7 +264,8 @@ meta AS ({RELEASE_METADATA_SQL}),
 ranked AS (
   SELECT files.*, CASE WHEN files.source_id IS NULL THEN 2199023255552
                        ELSE coalesce(s.source_pos, 1099511627776) END AS pos
-  FROM files LEFT JOIN src s ON files.name = s.name AND files.source_id = s.source_id
+  FROM files LEFT JOIN (SELECT name, source_id, min(source_pos) AS source_pos FROM src GROUP BY ALL) s
+    ON files.name = s.name AND files.source_id = s.source_id
   WHERE files.name IN (SELECT name FROM src)),
 joined AS (
   SELECT r.*, m.published_at AS meta_published, coalesce(m.html_url, '') AS meta_url

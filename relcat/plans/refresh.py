@@ -2,8 +2,8 @@
 
 Facts derived from content (the library of each archive, the numbered symbols with their
 verdicts, the checked link lists and the detected language) are stored by content hash
-in a :class:`FactStore`. A refresh analyses only the artifacts and libraries the store
-has not seen, appends them as one new batch, and then rebuilds every rollup and
+and analysis version in a :class:`FactStore`. A refresh analyses only the artifacts and
+libraries without stored facts, appends those it finds, and then rebuilds every rollup and
 ``is_latest`` flag from the stored facts, because a new release can change the flags of
 old rows.
 
@@ -20,8 +20,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from relcat.functions import assets
 from relcat.operators import language as lang_ops
 from relcat.operators import links, releases, reports, symbols
 from relcat.plans.catalog import DEFAULT_AS_OF, CatalogBuild, write_catalog
@@ -95,51 +96,59 @@ def refresh_catalog(spark: SparkSession, folder: str, state_root: str, catalog_r
     # what the cache already covers: the landed cache plus every batch this store wrote
     cache_schema = build.inputs.analysis_cache.schema
     prior_cache = build.inputs.analysis_cache.unionByName(store.read("analysis_cache", cache_schema))
-    split = split_by_cache(build.indexable, prior_cache, version)
-
-    # content facts: only artifacts and libraries the store has not analysed
-    seen_artifacts = store.read("artifacts", StructType().add("artifact_sha256", "string"))
-    new_files = build.opened_files.join(seen_artifacts, "artifact_sha256", "left_anti")
-    new_unpacked = releases.unpack_libraries(new_files, build.inputs.archive_members)
-    seen_libraries = store.read("libraries", StructType().add("library_sha256", "string"))
-    new_libs = (new_unpacked.select("library_sha256").distinct()
-                .join(seen_libraries, "library_sha256", "left_anti"))
-
-    exports = build.inputs.export_symbols.join(new_libs, "library_sha256", "left_semi")
-    new_verdicts = symbols.numbered_verdicts(
-        symbols.filter_symbols(exports, build.darwin_libraries, build.prefixes))
-    new_checked, new_slice_rejects = links.check_slices(
-        build.inputs.link_entries.join(new_libs, "library_sha256", "left_semi"))
-    new_detected = lang_ops.detect_language(build.inputs.binary_strings, new_libs, prefilter=True)
-
-    misses = split.where(~F.col("cached"))
-    new_cache_rows = (misses.select("artifact_sha256").distinct()
-                      .select("artifact_sha256", F.lit(version).alias("analysis_version"),
-                              F.lit(as_of).cast("timestamp").alias("analyzed_at"))
-                      .join(prior_cache.where(F.col("analysis_version") == version)
-                            .select("artifact_sha256"), "artifact_sha256", "left_anti"))
-    store.append({
-        "artifacts": new_files.select("artifact_sha256").distinct(),
-        "unpacked": new_unpacked,
-        "libraries": new_libs,
-        "verdicts": new_verdicts,
-        "checked_links": new_checked,
-        "slice_rejects": new_slice_rejects,
-        "detected": new_detected,
-        "analysis_cache": new_cache_rows,
-    })
+    classified = build.scanned_classified
+    files = classified.where(assets.is_indexable(F.col("file_format"), F.col("os"), F.col("arch")))
+    split = split_by_cache(files, prior_cache, version)
+    # two scalars of the whole run, taken before this run's own rows reach the cache
+    counts = split.agg(F.count_if(~F.col("cached")).alias("a"), F.count_if("cached").alias("r")).first()
+
+    def stored(table: str, like: DataFrame) -> DataFrame:
+        """Facts of this analysis version."""
+        schema = StructType([*like.schema.fields, StructField("analysis_version", StringType())])
+        return store.read(table, schema).where(F.col("analysis_version") == version).drop("analysis_version")
+
+    def append(**tables: DataFrame) -> None:
+        store.append({name: df.withColumn("analysis_version", F.lit(version)) for name, df in tables.items()})
+
+    # An item counts as analysed only once its facts are stored, so what lands late is picked up.
+    unpacked = releases.unpack_libraries(build.opened_files, build.inputs.archive_members)
+    opened = stored("unpacked", unpacked)
+    append(unpacked=releases.unpack_libraries(
+        build.opened_files.join(opened, "artifact_sha256", "left_anti"), build.inputs.archive_members))
+    build.unpacked = stored("unpacked", unpacked)
+
+    # Symbol names depend on whether a darwin artifact ships the library, so that is part of their key.
+    key = ["library_sha256", "darwin"]
+    darwin = build.darwin_libraries.distinct().withColumn("darwin", F.lit(True))
+    libraries = (build.unpacked.select("library_sha256").distinct().join(darwin, "library_sha256", "left")
+                 .withColumn("darwin", F.coalesce("darwin", F.lit(False))))
+    exports = build.inputs.export_symbols
+    scanned = (libraries.join(stored("scanned", libraries), key, "left_anti")
+               .join(exports, "library_sha256", "left_semi"))
+    new_verdicts = symbols.numbered_verdicts(symbols.filter_symbols(
+        exports.join(scanned, "library_sha256", "left_semi"), build.darwin_libraries, build.prefixes)).join(scanned, "library_sha256")
+    checked, slice_rejects = links.check_slices(build.inputs.link_entries)
+    linked = (stored("checked_links", checked).select("library_sha256")
+              .unionByName(stored("slice_rejects", slice_rejects).select("library_sha256")))
+    new_checked, new_slice_rejects = links.check_slices(build.inputs.link_entries.join(
+        libraries.join(linked, "library_sha256", "left_anti"), "library_sha256", "left_semi"))
+    detected = lang_ops.detect_language(build.inputs.binary_strings, libraries)
+    new_detected = lang_ops.detect_language(
+        build.inputs.binary_strings, libraries.join(stored("detected", detected), "library_sha256", "left_anti"),
+        prefilter=True).where("n_strings > 0")
+    append(scanned=scanned, verdicts=new_verdicts, checked_links=new_checked, slice_rejects=new_slice_rejects,
+           detected=new_detected)
+    store.append({"analysis_cache": (
+        split.where(~F.col("cached")).select("artifact_sha256").distinct()
+        .select("artifact_sha256", F.lit(version).alias("analysis_version"), F.lit(as_of).cast("timestamp").alias("analyzed_at")))})
 
     # rebuild every table from the stored facts
-    build.unpacked = store.read("unpacked", new_unpacked.schema)
-    build.verdicts = store.read("verdicts", new_verdicts.schema)
-    build.checked_links = (store.read("checked_links", new_checked.schema),
-                           store.read("slice_rejects", new_slice_rejects.schema))
-    build.detected = store.read("detected", new_detected.schema)
+    build.verdicts = stored("verdicts", new_verdicts).join(libraries, key, "left_semi").drop("darwin")
+    build.checked_links = stored("checked_links", checked), stored("slice_rejects", slice_rejects)
+    build.detected = stored("detected", detected)
     write_catalog(build, catalog_root)
 
     tables = index.open_index(spark, catalog_root, register_views=False)
-    # two scalars of the whole run, attached to the five total rows
-    counts = split.agg(F.count_if(~F.col("cached")).alias("a"), F.count_if("cached").alias("r")).first()
     return reports.index_totals(tables).select(
         "table_name", "row_count",
         F.lit(counts["a"]).cast("bigint").alias("analysed_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relcat import schemas
@@ -23,6 +23,11 @@ def latest_pages(responses: DataFrame, kind: str) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def github_page(body: Column) -> Column:
+    """The releases of a code-host page; NULL unless the body is a JSON array."""
+    return F.when(body.rlike(r"^\s*\["), F.from_json(body, schemas.GITHUB_PAGE))
+
+
 def github_assets(responses: DataFrame) -> DataFrame:
     """One row per release asset of the latest code-host pages, drafts dropped.
 
@@ -30,7 +35,7 @@ def github_assets(responses: DataFrame) -> DataFrame:
     :func:`listing_rejects`). A missing ``draft`` means false; pre-releases stay.
     """
     pages = latest_pages(responses, "github").select(
-        "name", "source_id", F.from_json("body", schemas.GITHUB_PAGE).alias("releases"))
+        "name", "source_id", github_page(F.col("body")).alias("releases"))
     releases = pages.where(F.col("releases").isNotNull()).select(
         "name", "source_id", F.explode("releases").alias("r"))
     releases = releases.where(~F.coalesce(F.col("r.draft"), F.lit(False)))
@@ -87,7 +92,7 @@ def union_sources(github: DataFrame, pypi: DataFrame) -> DataFrame:
 def listing_rejects(responses: DataFrame) -> DataFrame:
     """Latest listing pages whose body does not parse, as reject rows."""
     gh = latest_pages(responses, "github").where(
-        F.from_json("body", schemas.GITHUB_PAGE).isNull())
+        github_page(F.col("body")).isNull())
     py = latest_pages(responses, "pypi").where(
         F.from_json("body", schemas.PYPI_PROJECT).isNull()
         | F.from_json("body", schemas.PYPI_PROJECT)["releases"].isNull())
