@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from relcat.session import scratch_path
 
 BLOCK = 2048  # most rows of one bucket that meet in one task, on each side
+SMALL = 16  # groups up to this size can be compared many at once
+PLACES = 1 << 24  # bits of the map of ids that ``maybe_in`` broadcasts, 2 MB in all
 
 
 def cut(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +25,25 @@ def cut(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def maybe_in(df: DataFrame, key: str, ids: DataFrame, name: str = "maybe") -> DataFrame:
+    """Add a boolean column that is true for every row whose ``key`` is in ``ids`` (first column), and for few others.
+
+    A broadcast bitmap of fixed size tells them, so rows that a join would drop needn't be
+    shuffled for it.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(PLACES))
+
+    bits = (ids.select(place(ids.columns[0]).alias("_place"))
+            .groupBy(F.bitmap_bucket_number("_place").alias("_part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
+    at = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    return (df.join(F.broadcast(bits), F.bitmap_bucket_number(place(key)) == F.col("_part"), "left")
+            .withColumn(name, F.coalesce(is_set, F.lit(False))).drop("_part", "_bits"))
+
+
 def same_bucket_tasks(members: DataFrame, row_id: str, block: int = BLOCK) -> DataFrame:
     """Deal the rows of each ``bucket`` that has two or more rows to tasks that compare them.
 
@@ -31,6 +52,7 @@ def same_bucket_tasks(members: DataFrame, row_id: str, block: int = BLOCK) -> Da
     of their own, so no task gets more than about two blocks, however common the bucket is. In
     a task with two sides, only rows of different sides need comparing.
     """
+    members = members.repartition("bucket")  # one shuffle serves the count and the join
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     parts = F.ceil(F.col("_n") / block).cast("int")
     own = F.pmod(F.xxhash64(row_id, F.lit(1)), parts).cast("int")
@@ -43,11 +65,13 @@ def same_bucket_tasks(members: DataFrame, row_id: str, block: int = BLOCK) -> Da
             .drop("bucket", "_n", "_parts", "_met"))
 
 
-def map_tasks(df: DataFrame, schema: str, fn: Callable[[pa.Table], pa.RecordBatch | None]) -> DataFrame:
+def map_tasks(df: DataFrame, schema: str, fn: Callable[[pa.Table], pa.RecordBatch | None],
+              small: Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch] | None = None) -> DataFrame:
     """Apply ``fn`` to the rows of each ``task``, many small groups after one another in a Spark task.
 
     Spark sorts each partition by ``task`` (spilling if need be), and only one group at a time is
-    held together in Python.
+    held together in Python. If ``small`` is given, it gets the rows of many groups of up to SMALL
+    rows at once, with all pairs of row numbers that share a group.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
@@ -66,7 +90,20 @@ def map_tasks(df: DataFrame, schema: str, fn: Callable[[pa.Table], pa.RecordBatc
             tasks = batch.column("task").to_numpy()
             edges = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
             table = pa.Table.from_batches([batch])
-            for a, b in zip(edges[:-1], edges[1:]):
+            if small and len(edges) > 3:  # the first and the last group may go on in other batches
+                sizes = np.diff(edges)
+                few = sizes <= SMALL
+                few[[0, -1]] = False
+                rows = np.flatnonzero(np.repeat(few, sizes))
+                some = tasks[rows]
+                pairs = [(i, i + d) for d in range(1, SMALL) for i in [np.flatnonzero(some[d:] == some[:-d])] if len(i)]
+                if pairs:
+                    a, b = (np.concatenate(x) for x in zip(*pairs))
+                    out.append(small(table.take(rows), a, b))
+                spans = [(edges[i], edges[i + 1]) for i in np.flatnonzero(~few)]
+            else:
+                spans = list(zip(edges[:-1], edges[1:]))
+            for a, b in spans:
                 if held and tasks[a] != last:
                     ended()
                 held.append(table.slice(a, b - a))
