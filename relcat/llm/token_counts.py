@@ -19,6 +19,9 @@ from relcat.llm.tables import cut
 FREQUENT_WORDS = 200_000  # most words, each of at most FREQUENT_BYTES, whose counts are broadcast
 FREQUENT_BYTES = 48
 
+# Between words, and before a full stop or comma that ends one: tokens never span these places.
+BETWEEN = r"[\x09-\x0D\x20]+|(?<=[A-Za-z0-9])(?=[.,](?:[\x09-\x0D\x20]|$))"
+
 
 def _pieces(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +71,7 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = 2048, id_col
     are joined by word.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    words = F.explode(F.split("text", "[\\x09-\\x0D\\x20]+")).alias("word")
+    words = F.explode(F.split("text", BETWEEN)).alias("word")
     distinct = texts.select(words).groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
     pieces = cut(distinct.mapInArrow(_pieces(tokenizer), "word string, uses long, pieces long"), "word-pieces")
     frequent = ((F.floor(F.log2("uses") * 8) >= F.lit(_least_uses(pieces)))
