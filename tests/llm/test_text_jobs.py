@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,17 @@ def test_repeated_lines(spark):
     assert (got[1].n_lines, got[1].n_removed, got[2].n_lines) == (3, 1, 0)
 
 
+def test_line_hashes_ignore_how_often_a_word_comes():
+    once, again, other, none = line_dedup.simhashes(pa.array(["the cat of the house", "of the cat the the house", "quite unlike", ""]))
+    assert once == again != other
+    assert none == 0
+
+
+def test_normalised_lines():
+    assert line_dedup.normalised("  Été_2024: 12٣ times!\u00a0") == "été 0000 000 times"
+    assert line_dedup.normalised("--- !") == ""
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))
