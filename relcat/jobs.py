@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from relcat.functions import assets, tags
 from relcat.operators import explore, links, releases, reports
 from relcat.operators import language as lang_ops
+from relcat.operators import support
 from relcat.operators import symbols as sym_ops
 from relcat.plans import download as dl
 from relcat.plans import language as lang_plan
@@ -310,7 +311,7 @@ def release_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def release_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return releases.release_rollup(CatalogBuild.shared(spark, folder).libraries)
+    return releases.release_rollup(CatalogBuild.shared(spark, folder).flagged_rows)
 
 
 def catalog_build_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +370,7 @@ def release_cadence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def library_size_profile(spark: SparkSession, folder: str, unit: str = "bytes") -> DataFrame:
-    return reports.library_size_profile(CatalogBuild.shared(spark, folder).libraries, unit)
+    return reports.library_size_profile(CatalogBuild.shared(spark, folder).flagged_rows, unit)
 
 
 def symbols_per_driver(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,7 +413,7 @@ def dependency_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.platform_coverage(CatalogBuild.shared(spark, folder).libraries)
+    return reports.platform_coverage(CatalogBuild.shared(spark, folder).flagged_rows)
 
 
 def symbol_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,6 +421,31 @@ def symbol_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reports.symbol_drift(build.symbols, build.releases)
 
 
+def stub_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and release: API symbols and the share that are stubs."""
+    build = CatalogBuild.shared(spark, folder)
+    return support.stub_trend(build.releases, build.symbols)
+
+
+def api_support_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which API symbols each driver's latest release implements, stubs out or lacks."""
+    build = CatalogBuild.shared(spark, folder)
+    return support.api_support_matrix(build.flagged_rows, build.symbols)
+
+
+def platform_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads per driver and platform, from the code-host listings."""
+    return support.platform_downloads(github_assets(spark, folder))
+
+
+def source_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each release takes to reach each of its driver's sources."""
+    inputs = Inputs(spark, folder)
+    listed = union_sources(spark, folder).withColumn("release_tag", tags.normalize_tag(F.col("tag_name"))[0])
+    return support.source_lag(registry.registry_sources(inputs.driver_registry), listed,
+                              listings.listing_rejects(inputs.api_responses))
+
+
 def report_site_job(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "catalog")
     write_catalog(CatalogBuild.shared(spark, folder), root)

@@ -208,15 +208,15 @@ class CatalogBuild:
 
     @cached_property
     def library_rows(self) -> DataFrame:
-        """Versioned, openable files joined to their library (before language and flags)."""
+        """Versioned, openable files joined to their library, before language, download URL
+        and flags. Most tables and reports need no more, so they read neither the listings
+        nor the strings of the binaries."""
         libs = self.versioned.where(assets.is_openable(F.col("file_format"))).join(
             self.unpacked, "artifact_sha256", "inner")
-        libs = libs.join(self.asset_urls, ["name", "source_id", "release_tag", "artifact_name"], "left")
         return self._cut(libs.select(
             "file_id", "name", "source_id", "release_tag", "version",
             F.coalesce(F.col("published_at"), F.lit(self.as_of).cast("timestamp")).alias("published_date"),
-            "os", "arch", "library_name", "library_size_bytes", "library_sha256",
-            "artifact_name", F.coalesce(F.col("artifact_url"), F.lit("")).alias("artifact_url"),
+            "os", "arch", "library_name", "library_size_bytes", "library_sha256", "artifact_name",
             F.coalesce(F.col("html_url"), F.lit("")).alias("html_url"), "artifact_sha256",
         ))
 
@@ -241,24 +241,27 @@ class CatalogBuild:
 
     # ---- catalogue tables -----------------------------------------------------------------
 
-    @cached_property
-    def libraries_unflagged(self) -> DataFrame:
-        """Library rows with language, internal keys kept, ``is_latest`` not yet set."""
-        langs = self.languages.select("file_id", "language")
-        return self._cut(self.library_rows.join(langs, "file_id", "left"))
-
     @cached_property
     def releases_unflagged(self) -> DataFrame:
-        return releases.releases_table(self.libraries_unflagged)
+        return releases.releases_table(self.library_rows)
 
     @cached_property
     def latest(self) -> DataFrame:
         return releases.latest_release(self.releases_unflagged)
 
+    @cached_property
+    def flagged_rows(self) -> DataFrame:
+        """Library rows with ``is_latest``, without language and download URL."""
+        return releases.mark_latest(self.library_rows, self.latest)
+
     @cached_property
     def libraries_full(self) -> DataFrame:
-        """Library rows with ``is_latest`` and the internal keys (file, source, hashes)."""
-        return releases.mark_latest(self.libraries_unflagged, self.latest)
+        """Library rows with ``is_latest``, language, URL and the internal keys (file, source, hashes)."""
+        langs = self.languages.select("file_id", "language")
+        libs = (self.flagged_rows.join(langs, "file_id", "left")
+                .join(self.asset_urls, ["name", "source_id", "release_tag", "artifact_name"], "left")
+                .withColumn("artifact_url", F.coalesce("artifact_url", F.lit(""))))
+        return self._cut(libs)
 
     @cached_property
     def libraries(self) -> DataFrame:
@@ -291,7 +294,7 @@ class CatalogBuild:
 
     @cached_property
     def symbols(self) -> DataFrame:
-        return symbols_from(self.libraries_full, self.verdicts)
+        return symbols_from(self.flagged_rows, self.verdicts)
 
     # ---- dependencies -------------------------------------------------------------------
 
@@ -301,7 +304,7 @@ class CatalogBuild:
 
     @cached_property
     def dependencies(self) -> DataFrame:
-        return dependencies_from(self.libraries_full, self.checked_links[0])
+        return dependencies_from(self.flagged_rows, self.checked_links[0])
 
     # ---- refusals -------------------------------------------------------------------------
 
@@ -349,15 +352,15 @@ def drivers_from(sources: DataFrame, releases_df: DataFrame, libraries_df: DataF
     return out.select(*DRIVER_COLUMNS)
 
 
-def symbols_from(libraries_full: DataFrame, verdicts: DataFrame) -> DataFrame:
+def symbols_from(library_rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Symbols table: each library row times its numbered symbols, keyed by binary."""
-    libs = libraries_full.select("library_sha256", *_FACT_KEYS)
+    libs = library_rows.select("library_sha256", *_FACT_KEYS)
     joined = libs.join(verdicts, "library_sha256", "inner")
     return joined.select(*SYMBOL_COLUMNS)
 
 
-def dependencies_from(libraries_full: DataFrame, checked: DataFrame) -> DataFrame:
+def dependencies_from(library_rows: DataFrame, checked: DataFrame) -> DataFrame:
     """Dependencies table: each library row times its link list, classified by its os."""
-    libs = libraries_full.select("library_sha256", *_FACT_KEYS)
+    libs = library_rows.select("library_sha256", *_FACT_KEYS)
     joined = links.classify_for_libraries(checked, libs)
     return joined.select(*DEPENDENCY_COLUMNS)
