@@ -71,10 +71,9 @@ def test_repeated_lines(spark):
     assert (got[1].n_lines, got[1].n_removed, got[2].n_lines) == (3, 1, 0)
 
 
-def test_line_hashes_ignore_how_often_a_word_comes():
-    once, again, other, none = line_dedup.simhashes(pa.array(["the cat of the house", "of the cat the the house", "quite unlike", ""]))
-    assert once == again != other
-    assert none == 0
+def test_line_hashes_take_the_majority_of_each_bit():
+    once, other, none = line_dedup.simhashes(pa.array(["cat", "cat cat house", ""]))
+    assert once == other != none == 0
 
 
 def test_normalised_lines():
