@@ -45,12 +45,6 @@ def merge_releases(scanned: DataFrame, sources: DataFrame, metadata: DataFrame)
                       F.col("_meta.html_url").alias("html_url"))
 
 
-def filter_indexable(files: DataFrame) -> DataFrame:
-    """Files with an allowed archive format, an OS and a non-empty arch list (classified)."""
-    classified = assets.classify(files)
-    return classified.where(assets.is_indexable(F.col("file_format"), F.col("os"), F.col("arch")))
-
-
 def with_release_version(files: DataFrame) -> DataFrame:
     """Add the ``version`` parsed from the release key."""
     return files.withColumn("version", tags.parse_version(F.col("release_tag")))
@@ -105,28 +99,6 @@ def listed_asset_urls(assets_with_keys: DataFrame) -> DataFrame:
         F.min("browser_download_url").alias("artifact_url"))
 
 
-def library_facts(files: DataFrame, unpacked: DataFrame, languages: DataFrame,
-                  urls: DataFrame | None, as_of) -> DataFrame:
-    """Library rows before the latest flag, with internal columns kept for later joins.
-
-    ``files`` are merged, indexable, version-filtered files; ``languages`` maps
-    (name, library_sha256) to the resolved language.
-    """
-    libs = files.where(assets.is_openable(F.col("file_format"))).join(unpacked, "artifact_sha256", "inner")
-    if urls is not None:
-        libs = libs.join(urls, ["name", "source_id", "release_tag", "artifact_name"], "left")
-    else:
-        libs = libs.withColumn("artifact_url", F.lit(None).cast("string"))
-    libs = libs.join(languages, ["name", "library_sha256"], "left")
-    return libs.select(
-        "file_id", "name", "source_id", "release_tag", "version",
-        F.coalesce(F.col("published_at"), F.lit(as_of).cast("timestamp")).alias("published_date"),
-        "os", "arch", "library_name", "library_size_bytes", "library_sha256",
-        "artifact_name", F.coalesce(F.col("artifact_url"), F.lit("")).alias("artifact_url"),
-        "language", "html_url", "artifact_sha256",
-    )
-
-
 def latest_release(releases: DataFrame) -> DataFrame:
     """Newest release per driver by publication date, ties broken by the greater key."""
     best = F.max_by(F.struct("release_tag", "published_date"),
