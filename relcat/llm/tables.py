@@ -52,8 +52,10 @@ def same_bucket_tasks(members: DataFrame, row_id: str, block: int = BLOCK) -> Da
     of their own, so no task gets more than about two blocks, however common the bucket is. In
     a task with two sides, only rows of different sides need comparing.
     """
-    members = members.repartition("bucket")  # one shuffle serves the count and the join
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    members = members.repartition("bucket")
+    # One shuffle serves the count and the join if both read the same columns.
+    counted = F.count(row_id) if set(members.columns) == {row_id, "bucket"} else F.count(F.lit(1))
+    sizes = members.groupBy("bucket").agg(counted.alias("_n")).where("_n > 1")
     parts = F.ceil(F.col("_n") / block).cast("int")
     own = F.pmod(F.xxhash64(row_id, F.lit(1)), parts).cast("int")
     met = F.transform(F.sequence(F.lit(0), F.col("_parts") - 1),

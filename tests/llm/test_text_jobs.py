@@ -6,7 +6,6 @@ import os
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,9 +70,30 @@ def test_repeated_lines(spark):
     assert (got[1].n_lines, got[1].n_removed, got[2].n_lines) == (3, 1, 0)
 
 
-def test_line_hashes_take_the_majority_of_each_bit():
-    once, other, none = line_dedup.simhashes(pa.array(["cat", "cat cat house", ""]))
-    assert once == other != none == 0
+@pytest.mark.parametrize("n_words", [6, 12, 30, 100])
+def test_near_copies_of_lines_of_any_length_are_found(spark, n_words):
+    # Lines and changes are made up for the test.
+    rng = np.random.default_rng(n_words)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(3, 9))) for _ in range(3000)]
+    lines = [list(rng.choice(words, n_words)) for _ in range(100)]
+    copies = [list(line) for line in lines]
+    for line in copies:
+        for place in rng.choice(n_words, max(1, n_words // 8), replace=False):
+            line[place] = rng.choice(words)
+    lines, copies = ([" ".join(line) for line in some] for some in (lines, copies))
+    alike = {i for i, copy in enumerate(copies)
+             if any(5 * line_dedup.edit_distance(copy, line) <= max(len(copy), len(line)) for line in lines)}
+    got = line_dedup.deduplicate_lines(table(spark, lines + copies)).where("n_removed > 0").collect()
+    found = {r.doc_id - len(lines) for r in got}
+    assert len(alike) > 50 and found <= alike and len(found) >= 0.95 * len(alike)
+
+
+def test_line_sketches_do_not_depend_on_neighbours():
+    lines = ["cat", "a much longer line", "é", "cat"]
+    together = line_dedup.sketches(lines)
+    for i, line in enumerate(lines):
+        assert all((alone[0] == some[i]).all() for alone, some in zip(line_dedup.sketches([line]), together))
+    assert len(line_dedup.sketches([])[2]) == 0
 
 
 def test_normalised_lines():
@@ -94,6 +114,7 @@ def test_edit_distance():
     for _ in range(500):
         a, b = ("".join(rng.choice(list("abc"), rng.integers(0, 9))) for _ in "ab")
         assert line_dedup.edit_distance(a, b) == plain(a, b)
+        assert (line_dedup.edit_distance(a, b, 2) <= 2) == (plain(a, b) <= 2)
 
 
 def test_contaminated_documents(spark):
