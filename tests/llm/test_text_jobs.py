@@ -96,6 +96,12 @@ def test_line_sketches_do_not_depend_on_neighbours():
     assert len(line_dedup.sketches([])[2]) == 0
 
 
+def test_lines_with_other_figures_stay(spark):
+    texts = ["2021-03-04 | 17\n2019-11-28 | 52", "2021-03-04 | 17", "2020-07-16 | 83"]
+    got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "", 2: texts[2]}
+
+
 def test_normalised_lines():
     assert line_dedup.normalised("  Été_2024: 12٣ times!\u00a0") == "été 0000 000 times"
     assert line_dedup.normalised("--- !") == ""
