@@ -23,14 +23,20 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-# Candidates without a fixed rule: kind, pattern.
+# Characters of an account number by country, and a pattern for them with or without blanks.
+ACCOUNT_LENGTHS = {"DE": 22, "FR": 27, "ES": 24, "GB": 22, "IT": 27, "NL": 18, "CH": 21, "AT": 20, "BE": 16}
+WHOLE_ACCOUNT = "|".join(rf"{country}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for country, n in ACCOUNT_LENGTHS.items())
+
+# Candidates without a fixed rule: kind, pattern. Account numbers of other countries, or of another
+# length, are groups of four and a shorter last one, which has a digit, as a word after the number may be in capitals.
 CANDIDATES = {
     "credential": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,128}={0,2}(?![A-Za-z0-9_+/-])",
-    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?![A-Za-z0-9])",
+    "account": (rf"(?<![A-Za-z0-9])(?:(?:{WHOLE_ACCOUNT})(?![A-Za-z0-9])|"
+                r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9]))"),
     "local_phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
 }
 # How known credentials and account numbers begin.
-BEGINNINGS = "^(?:AKIA|ASIA|ghp_|gho_|xox[abp]-|sk-|pk_|eyJ|AIza|(?:DE|FR|ES|GB|IT|NL|CH|AT|BE)[0-9]{2})"
+BEGINNINGS = "^(?:AKIA|ASIA|ghp_|gho_|xox[abp]-|sk-|pk_|eyJ|AIza|(?:" + "|".join(ACCOUNT_LENGTHS) + ")[0-9]{2})"
 # Words that announce personal data or credentials, in the text just before them.
 CONTEXT = ("(?i)(?:password|passwd|pwd|secret|token|api.?key|access.?key|credential|iban|account|konto|compte|cuenta"
            "|phone|tel|call|mobile|fax)[^A-Za-z0-9]{0,6}$")

@@ -150,6 +150,17 @@ def test_personal_data(spark):
     assert not re.search("None", str(got[3].added))
 
 
+def test_account_numbers_are_found_to_their_end(spark):
+    # Sample numbers from public descriptions of the format; none is a real account.
+    numbers = ["DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606", "ES91 2100 0418 4502 0005 1332",
+               "GB29 NWBK 6016 1331 9268 19", "IT60 X054 2811 1010 0000 0123 456", "NL91 ABNA 0417 1643 00",
+               "CH93 0076 2011 6238 5295 7", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "PT50 0002 0123 1234 5678 9015 4"]
+    numbers += [number.replace(" ", "") for number in numbers]
+    texts = [f"pay {number}{after}" for number in numbers for after in ("", " EUR 12", ".")]
+    found = table(spark, texts).select("doc_id", pii.spans(F.col("text"), pii.CANDIDATES["account"]).alias("found")).collect()
+    assert {r.doc_id: [s.match for s in r.found] for r in found} == {i: [numbers[i // 3]] for i in range(len(texts))}
+
+
 def test_language_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 3 > 0"))
