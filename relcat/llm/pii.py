@@ -30,7 +30,7 @@ WHOLE_ACCOUNT = "|".join(rf"{country}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for
 # Candidates without a fixed rule: kind, pattern. Account numbers of other countries, or of another
 # length, are groups of four and a shorter last one, which has a digit, as a word after the number may be in capitals.
 CANDIDATES = {
-    "credential": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,128}={0,2}(?![A-Za-z0-9_+/-])",
+    "credential": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}(?![A-Za-z0-9_+/-])",
     "account": (rf"(?<![A-Za-z0-9])(?:(?:{WHOLE_ACCOUNT})(?![A-Za-z0-9])|"
                 r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9]))"),
     "local_phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",

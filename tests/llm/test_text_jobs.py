@@ -161,6 +161,14 @@ def test_account_numbers_are_found_to_their_end(spark):
     assert {r.doc_id: [s.match for s in r.found] for r in found} == {i: [numbers[i // 3]] for i in range(len(texts))}
 
 
+def test_long_credentials_are_found_whole(spark):
+    # The keys are made up for the test.
+    keys = ["a1B2" * 4, "a1B2" * 33, "a1B2" * 50_000 + "=="]
+    texts = [f"token: {key} end" for key in keys] + ["a1B2" * 40 + "=value"]
+    found = table(spark, texts).select("doc_id", pii.spans(F.col("text"), pii.CANDIDATES["credential"]).alias("found")).collect()
+    assert {r.doc_id: [s.match for s in r.found] for r in found} == {i: [key] for i, key in enumerate([*keys, "a1B2" * 40])}
+
+
 def test_language_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 3 > 0"))
