@@ -122,22 +122,25 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
     """Learn from rows with a text and a language; None if there are none.
 
     Document frequencies cover every such row. The weights are fitted on a sample of about
-    ``max_rows`` rows, the same number for each language as far as it has them, so what reaches
-    Spark's driver is bounded: 4 bytes for each feature that a sampled text has.
+    ``max_rows`` different texts, the same number for each language as far as it has them, so what
+    reaches Spark's driver is bounded: 4 bytes for each feature that a sampled text has.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    copies = rows.groupBy("lang", F.xxhash64("text").alias("text")).agg(F.count(F.lit(1)).alias("n"))
+    counted = copies.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n")).collect()
+    sizes = {r["lang"]: r["texts"] for r in counted}
+    total = sum(r["n"] for r in counted)
     if not sizes:
         return None
     languages = sorted(sizes)
     frequencies = rows.mapInArrow(_document_frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    idf = np.full(FEATURES, np.log(1 + sum(sizes.values())) + 1)
+    idf = np.full(FEATURES, np.log(1 + total) + 1)
     for r in frequencies.collect():  # at most FEATURES rows
-        idf[r["feature"]] = np.log((1 + sum(sizes.values())) / (1 + r["n"])) + 1
+        idf[r["feature"]] = np.log((1 + total) / (1 + r["n"])) + 1
     share = rows.sparkSession.createDataFrame(
         [(k, min(1.0, max_rows / len(sizes) / n)) for k, n in sizes.items()], "lang string, share double")
     drawn = (rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-             .select("text", "lang").mapInArrow(_sample_counts, "lang string, used binary, counts binary"))
+             .select("text", "lang").distinct().mapInArrow(_sample_counts, "lang string, used binary, counts binary"))
     sample = []
     for r in sorted(drawn.collect(), key=lambda r: (r["lang"], r["used"], r["counts"])):
         counts = np.zeros(FEATURES, np.int64)

@@ -177,6 +177,13 @@ def test_language_of_held_out_texts(spark, data_dir):
     assert {r.lang_pred for r in language_id.predict(table(spark, [None, "", "12 |"]), model).collect()} == {"und"}
 
 
+def test_copies_of_a_text_are_learnt_once(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(language_id, "fit", lambda sample, *rest: samples.append(sample))
+    language_id.train(table(spark, [f"text number {i % 20}" for i in range(1000)]), max_rows=40)
+    assert len(samples[0]) == 20
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, "a b c d", "en" if i % 4 else "fr", None if i % 5 == 0 else "s") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
