@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from relcat.llm.tables import cut
 
@@ -22,12 +22,41 @@ REFERENCE = "^\\$(.+)$"  # an argument of this form stands for the result of the
 def _arguments(calls: DataFrame) -> DataFrame:
     """One row per top-level argument: the call, key, type, and text if it is a string."""
     spark = calls.sparkSession
-    parsed = calls.where("args is not null").select("conv_id", "call_id", "tool", "args")
+    parsed = calls.where("args is not null").select("conv_id", "call_id", "turn", "tool", "args")
     each = parsed.lateralJoin(spark.tvf.variant_explode(F.col("args").outer()))
-    return each.select("conv_id", "call_id", "tool", "key", F.schema_of_variant("value").alias("type"),
+    return each.select("conv_id", "call_id", "turn", "tool", "key", F.schema_of_variant("value").alias("type"),
                        F.try_variant_get("value", "$", "string").alias("text"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Calls and results, each once, with ``call_id`` as a struct of the id and the number of its use in the conversation.
+
+    A result belongs to the last call before it, or to the first call if none is before it (``early``).
+    """
+    uses = Window.partitionBy("conv_id", "call_id").orderBy("turn", "is_result", "role", "tool", "text", "arguments")
+    calls = F.count(F.when(~F.col("is_result"), 1)).over(uses.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    once = rows.where("call_id is not null").repartition("conv_id", "call_id").distinct()
+    return (once.withColumn("nth", calls).withColumn("early", F.col("nth") == 0)
+            .withColumn("call_id", F.struct(F.col("call_id").alias("id"), F.greatest("nth", F.lit(1)).alias("nth"))).drop("nth"))
+
+
+def _needed(calls: DataFrame, needs: DataFrame) -> DataFrame:
+    """Add to ``needs`` (``conv_id``, ``call_id``, ``turn``, ``name``) the call that each name stands for, and its turn.
+
+    That is the last call of this id up to the turn, or the first one if all come later; null if there is none.
+    """
+    call = F.struct("turn", "call_id")
+    offered = calls.select("conv_id", F.col("call_id.id").alias("name"), "turn", F.col("call_id.nth").alias("nth"),
+                           F.lit(1).alias("offer"), call.alias("call"))
+    own = F.col("name") == F.col("call_id.id")  # a call can only use earlier results of its own id
+    asked = needs.select("conv_id", "name", "turn", F.when(own, F.col("call_id.nth")).otherwise(2**62).alias("nth"), F.lit(0).alias("offer"), "call_id")
+    names = Window.partitionBy("conv_id", "name")
+    before = names.orderBy("turn", "nth", "offer").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.coalesce(F.last("call", ignorenulls=True).over(before), F.min("call").over(names))
+    return (offered.unionByName(asked, allowMissingColumns=True).withColumn("found", found).where("offer = 0")
+            .select("conv_id", "call_id", "name", F.col("found.call_id").alias("needed"), F.col("found.turn").alias("needed_turn")))
+
+
 def levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 for calls that need no other, else one more than the highest that they need.
 
@@ -66,29 +95,31 @@ def linked_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     - Arguments that aren't a JSON object, unknown tools and parameters, missing required
       parameters and wrong types are problems; so are calls without a result, results without a
       call (kept as rows of their own), calls that use an unknown result and calls in a circle.
-    - Of several calls or results with one id in a conversation, the first by turn counts and
-      the others are left out; rows that are equal count once. Null texts stay null.
+    - A conversation may use an id again: a result belongs to the last call of its id before it,
+      and an argument that names an id means its last call up to that turn. Further results of
+      one call are rows of their own, with a problem. Rows that are equal count once. Null texts
+      stay null.
     - Empty tables give an empty result. Other columns aren't read.
     """
     rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text", "call_id", "tool", "arguments")
     key = ["conv_id", "call_id"]
     is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
 
-    def first(of: DataFrame, *columns: str) -> DataFrame:
-        return of.groupBy(*key).agg(F.min(F.struct("turn", *columns)).alias("m")).select(*key, "m.*")
-
-    calls = first(rows.where(F.col("call_id").isNotNull() & ~is_result), "role", "text", "tool", "arguments")
+    numbered = cut(_numbered(rows.withColumn("is_result", is_result)), "numbered-calls")
+    calls = numbered.where("not is_result").select(*key, "turn", "role", "text", "tool", "arguments")
     parsed = F.try_parse_json("arguments")
     calls = cut(calls.withColumn("args", F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)), "calls")
-    results = first(rows.where(F.col("call_id").isNotNull() & is_result), "text").select(
-        *key, F.col("turn").alias("result_turn"), F.col("text").alias("result"))
+    answers = Window.partitionBy(*key).orderBy("early", "turn", "text", "tool", "arguments")
+    results = (numbered.where("is_result").withColumn("place", F.row_number().over(answers))
+               .select(*key, F.col("turn").alias("result_turn"), F.col("text").alias("result"), "place"))
 
     given = cut(_arguments(calls), "call-arguments")
     expected = schemas.select("tool", F.col("parameter").alias("key"), F.col("type").alias("wanted"), "required").dropDuplicates(["tool", "key"])
     reference = F.regexp_extract("text", REFERENCE, 1)
     needs = (given.where(F.col("type").startswith("STRING") & (reference != ""))
-             .select(*key, reference.alias("needed")).distinct())
-    known = needs.join(calls.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn")), ["conv_id", "needed"])
+             .select(*key, "turn", reference.alias("name")).distinct())
+    needs = cut(_needed(calls, needs), "needed-calls")
+    known = needs.where("needed is not null")
     order = levels(calls.select(key), known.select(*key, "needed"))
     moved = known.groupBy(*key).agg(F.max("needed_turn").alias("needed_turn"))
 
@@ -102,8 +133,7 @@ def linked_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     missing = (calls.where("args is not null").select(*key, "tool").join(expected.where("required"), "tool")
                .join(given.select(*key, "key"), [*key, "key"], "left_anti")
                .select(*key, F.concat(F.lit("missing "), "key").alias("problem")))
-    unresolved = (needs.join(known.select(*key, "needed"), [*key, "needed"], "left_anti")
-                  .select(*key, F.concat(F.lit("unknown result "), "needed").alias("problem")))
+    unresolved = needs.where("needed is null").select(*key, F.concat(F.lit("unknown result "), "name").alias("problem"))
     problems = (wrong.unionByName(missing).unionByName(unresolved).where("problem is not null")
                 .groupBy(*key).agg(F.collect_set("problem").alias("found")))  # bounded by one call's arguments
     tools = expected.select("tool", F.lit(True).alias("known")).distinct()
@@ -112,21 +142,22 @@ def linked_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         return F.when(condition, F.lit(text))
 
     none = F.array().cast("array<string>")
-    linked = (calls.join(order, key, "left").join(moved, key, "left").join(results, key, "left").join(problems, key, "left").join(tools, "tool", "left")
+    linked = (calls.join(order, key, "left").join(moved, key, "left").join(results.where("place = 1"), key, "left").join(problems, key, "left").join(tools, "tool", "left")
               .withColumn("problems", F.array_sort(F.array_compact(F.concat(F.coalesce("found", none), F.array(
                   flag(F.col("args").isNull(), "arguments are no JSON object"), flag(F.col("known").isNull(), "unknown tool"),
                   flag(F.col("result_turn").isNull(), "no result"), flag(F.col("level").isNull(), "calls in a circle")))))))
     canonical = F.to_json(F.struct(
-        F.coalesce(F.to_json("args"), F.col("arguments")).alias("arguments"), F.col("call_id"), F.col("text").alias("content"),
+        F.coalesce(F.to_json("args"), F.col("arguments")).alias("arguments"), F.col("call_id.id").alias("call_id"), F.col("text").alias("content"),
         F.col("result"), F.col("role"), F.col("tool")))
-    linked = linked.select("conv_id", F.greatest("turn", "needed_turn").alias("turn"), "level", "call_id", "problems", canonical.alias("json"))
+    linked = linked.select("conv_id", F.greatest("turn", "needed_turn").alias("turn"), "level", F.col("call_id.id").alias("call_id"), "problems", canonical.alias("json"))
 
     line = F.to_json(F.struct("call_id", F.col("text").alias("content"), "role"))
-    orphans = (results.join(calls.select(key), key, "left_anti")
-               .select("conv_id", F.col("result_turn").alias("turn"), F.lit(0).alias("level"), "call_id",
-                       F.array(F.lit("no call")).alias("problems"), F.col("result").alias("text"), F.lit("tool").alias("role"))
-               .withColumn("json", line).drop("text", "role"))
+    left_over = (results.join(calls.select(*key, F.lit(True).alias("called")), key, "left").where("called is null or place > 1")
+                 .select("conv_id", F.col("result_turn").alias("turn"), F.lit(0).alias("level"), F.col("call_id.id").alias("call_id"),
+                         F.array(F.when(F.col("called").isNull(), "no call").otherwise("repeated result")).alias("problems"),
+                         F.col("result").alias("text"), F.lit("tool").alias("role"))
+                 .withColumn("json", line).drop("text", "role"))
     plain = (rows.where("call_id is null").distinct()
              .select("conv_id", "turn", F.lit(0).alias("level"), "call_id", none.alias("problems"), line.alias("json")))
-    return (plain.unionByName(linked).unionByName(orphans)
+    return (plain.unionByName(linked).unionByName(left_over)
             .select("conv_id", "turn", "level", "call_id", (F.size("problems") == 0).alias("valid"), "problems", "json"))

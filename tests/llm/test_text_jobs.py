@@ -221,3 +221,16 @@ def test_tool_calls_are_linked(spark):
     assert got["b"].problems == ["no result", "wrong type of y"] and got["b"].level == 1
     assert got["e"].problems == ["no call"] and "calls in a circle" in got["f"].problems
     assert {"unknown tool", "arguments are no JSON object"} <= set(got["d"].problems)
+
+
+def test_tool_calls_may_use_an_id_again(spark):
+    # A conversation made up for the test.
+    log = [("c", 1, "assistant", "", "a", "add", '{"x": 1}'), ("c", 2, "tool", "1", "a", None, None),
+           ("c", 3, "assistant", "", "b", "add", '{"x": "$a"}'), ("c", 4, "tool", "1", "b", None, None),
+           ("c", 5, "assistant", "", "a", "add", '{"x": "$a"}'), ("c", 6, "tool", "2", "a", None, None), ("c", 7, "tool", "3", "a", None, None)]
+    schemas = spark.createDataFrame([("add", "x", "integer", True)], "tool string, parameter string, type string, required boolean")
+    rows = spark.createDataFrame(log, "conv_id string, turn int, role string, text string, call_id string, tool string, arguments string")
+    got = sorted(tool_calls.linked_messages(rows, schemas).collect(), key=lambda r: r.turn)
+    assert [(r.turn, r.call_id, r.level, r.problems) for r in got] == [
+        (1, "a", 0, []), (3, "b", 1, []), (5, "a", 1, []), (7, "a", 0, ["repeated result"])]
+    assert ['"result":"1"' in r.json for r in got] == [True, True, False, False] and '"result":"2"' in got[2].json
