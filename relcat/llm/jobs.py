@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from relcat.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pii, token_counts as token_count
+from relcat.llm import (collocations, decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pii,
+                        token_counts as token_count, vector_search, whitening)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +82,18 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings linked at a cosine similarity of 0.95 or more."""
     return embedding_dedup.near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    return vector_search.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their four leading principal components, in standard deviations."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
