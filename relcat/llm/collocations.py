@@ -19,12 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from relcat.llm import shingles
-from relcat.llm.tables import cut
+from relcat.llm.tables import cut, discard, hash_map, holds
 
 MOST_WORDS = 5
 CHUNK = 1 << 22  # bytes of text worked on at a time
-BITS_EACH = 64  # size of the map of frequent fingerprints: how many bits for each of them
-MOST_BITS = 1 << 30  # its limit, 128 MB; beyond, more rare phrases slip through to the exact count
 UNKNOWN = "und"
 
 _BREAK = np.zeros(256, bool)
@@ -91,11 +89,6 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
             start = end
 
 
-def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(8 * len(bits) - 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _fingerprints(size: int, shorter):
     """How often each fingerprint of ``size`` words occurs, without those that have a rare part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +97,7 @@ def _fingerprints(size: int, shorter):
             if shorter is not None:
                 frequent = np.zeros(len(words.at) + 1, bool)
                 parts, part_hashes = words.phrases(size - 1)
-                frequent[parts] = _holds(shorter.value, part_hashes)
+                frequent[parts] = holds(shorter.value, part_hashes)
                 hashes = hashes[frequent[starts] & frequent[starts + 1]]
             found, counts = np.unique(hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
@@ -119,7 +112,7 @@ def _texts(frequent: list):
             yield _rows(words, lang, 0, pa.array([""] * len(lang), pa.large_string()), count)
             for size, bits in enumerate(frequent, 1):
                 starts, hashes = words.phrases(size)
-                some = _holds(bits.value, hashes)
+                some = holds(bits.value, hashes)
                 starts = starts[some]
                 _, first, group, count = np.unique(hashes[some], return_index=True, return_inverse=True, return_counts=True)
                 model = starts[first][group]
@@ -139,19 +132,6 @@ def _rows(words: Words, lang: np.ndarray, size: int, text: pa.Array, count: np.n
                                        text.cast(pa.string()), pa.array(count.astype(np.int64))], ["lang", "size", "phrase", "n"])
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """A map of limited size that holds every fingerprint of ``hashes``, and few others."""
-    wanted = BITS_EACH * hashes.count()
-    size = min(MOST_BITS, 1 << max(15, wanted.bit_length()))
-    place = F.col("hash").bitwiseAND(F.lit(size - 1)) + 1
-    parts = (hashes.groupBy(F.bitmap_bucket_number(place).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    out = np.zeros(size // 8, np.uint8)
-    for part, bits in parts:
-        out[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
 def frequent_phrases(documents: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(lang, size, phrase, n) of all sequences of one to five words that occur ``least`` times or more in a language.
 
@@ -163,7 +143,8 @@ def frequent_phrases(documents: DataFrame, least: int, text_col: str = "text", l
     for size in range(1, MOST_WORDS + 1):
         counts = texts.mapInArrow(_fingerprints(size, frequent[-1] if frequent else None), "hash long, n long")
         hashes = cut(counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"), "frequent-hashes")
-        frequent.append(spark.sparkContext.broadcast(_bitmap(hashes)))
+        frequent.append(spark.sparkContext.broadcast(hash_map(hashes)))
+        discard(hashes)
     counts = texts.mapInArrow(_texts(frequent), "lang string, size int, phrase string, n long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 

@@ -162,9 +162,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, miss: fl
     named = cut(described.select("id", "unit").join(first, "unit").select("id", "first", "copies"), "vector-copies")
     one = named.where("id = first").select("id", "copies").distinct()
     codes = described.select("id", "code", "factors", "rounded").join(one, "id")
-    met = same_bucket_tasks(described.join(one, "id").select("id", F.explode("buckets").alias("bucket")), "id")
-    chains = map_tasks(met.join(codes.drop("copies"), "id"), "a long, b long", _chains(threshold))
-    clusters = cut(connected_components(chains).withColumnRenamed("component_id", "bucket"), "vector-clusters")
+    met = same_bucket_tasks(described.join(one, "id").select("id", "code", "factors", "rounded", "buckets"), "id")
+    clusters = connected_components(map_tasks(met, "a long, b long", _chains(threshold)))
+    clusters = cut(clusters.select("id", F.array("component_id").alias("buckets")), "vector-clusters")
     met = same_bucket_tasks(clusters, "id").join(codes, "id").join(described.select("id", "unit"), "id")
     links = cut(map_tasks(met, "a long, b long, n long", _links(threshold)), "vector-links")
 

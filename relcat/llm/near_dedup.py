@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from relcat.llm import shingles
 from relcat.llm.components import connected_components
-from relcat.llm.tables import cut, forest, map_tasks, maybe_in, same_bucket_tasks
+from relcat.llm.tables import cut, discard, forest, map_tasks, maybe_in, same_bucket_tasks
 
 HASHES = 128
 BATCH = 16  # signature places compared between two looks at the posterior
@@ -197,13 +197,14 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
                                                   "set_key").select(F.col("id").alias("a"), "b"))
     least = least_matches(percent / 100, miss)
     sketches = distinct.select("id", "sketch")
-    met = same_bucket_tasks(distinct.select("id", F.explode("bands").alias("bucket")), "id")
-    candidates = map_tasks(met.join(sketches, "id"), "a long, b long", _chains(least))
-    clusters = cut(connected_components(candidates).withColumnRenamed("component_id", "bucket"), "clusters")
+    met = same_bucket_tasks(distinct.select("id", "sketch", F.col("bands").alias("buckets")), "id")
+    clusters = connected_components(map_tasks(met, "a long, b long", _chains(least)))
+    clusters = cut(clusters.select("id", F.array("component_id").alias("buckets")), "clusters")
     texts = maybe_in(source, "id", clusters.select("id")).where("maybe").drop("maybe")
     met = same_bucket_tasks(clusters, "id", CLUSTER_BLOCK).join(sketches, "id").join(texts, "id")
     confirmed = map_tasks(met, "a long, b long", _confirmed(least, percent))
     groups = connected_components(confirmed.unionByName(copies)).withColumnRenamed("id", "_id")
+    discard(distinct, clusters)
     return (described.join(groups, described["id"] == groups["_id"], "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True))))

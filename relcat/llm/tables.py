@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from relcat.session import scratch_path
+from relcat.llm.shingles import mix
+from relcat.session import remove_own_path, scratch_path
 
 BLOCK = 2048  # most rows of one bucket that meet in one task, on each side
 SMALL = 16  # groups up to this size can be compared many at once
 PLACES = 1 << 24  # bits of the map of ids that ``maybe_in`` broadcasts, 2 MB in all
+BITS_EACH = 64  # size of a map of hashes: bits for each of them
+MOST_BITS = 1 << 30  # its limit, 128 MB; beyond, it lets more other hashes pass
+SPREAD = 64  # tasks that share the rows of a crowded key
+DEALT = 8192  # rows that a task hands on at a time
+
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def cut(df: DataFrame, name: str) -> DataFrame:
@@ -22,7 +32,15 @@ def cut(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables written by ``cut``, once all that reads them is written itself."""
+    for table in tables:
+        remove_own_path(table.sparkSession, _written.pop(table))
 
 
 def maybe_in(df: DataFrame, key: str, ids: DataFrame, name: str = "maybe") -> DataFrame:
@@ -44,27 +62,84 @@ def maybe_in(df: DataFrame, key: str, ids: DataFrame, name: str = "maybe") -> Da
             .withColumn(name, F.coalesce(is_set, F.lit(False))).drop("_part", "_bits"))
 
 
-def same_bucket_tasks(members: DataFrame, row_id: str, block: int = BLOCK) -> DataFrame:
-    """Deal the rows of each ``bucket`` that has two or more rows to tasks that compare them.
+def spread_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, crowded: DataFrame) -> DataFrame:
+    """Join ``rows`` to ``table``, which has one row per ``key``.
+
+    Rows whose key is in ``crowded`` are spread over
+    several tasks by ``row_id``, and their row of ``table`` is copied to each.
+    """
+    crowded = crowded.select(key)
+    rows, table = maybe_in(rows, key, crowded, "_many"), maybe_in(table, key, crowded, "_many")
+    one = F.array(F.lit(0).cast("long"))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))
+    return (rows.withColumn("_task", F.when(F.col("_many"), F.pmod(F.xxhash64(row_id), F.lit(SPREAD))).otherwise(0).cast("long")).drop("_many")
+            .join(table.withColumn("_task", F.explode(F.when(F.col("_many"), every).otherwise(one))).drop("_many"), [key, "_task"]).drop("_task"))
+
 
-    Adds ``task`` (long) and ``side`` (int). Two rows of a bucket meet in at least one task.
-    A bucket of more than ``block`` rows is split into parts and each two parts meet in a task
-    of their own, so no task gets more than about two blocks, however common the bucket is. In
-    a task with two sides, only rows of different sides need comparing.
+def hash_map(hashes: DataFrame) -> np.ndarray:
+    """A map of limited size that holds every hash (first column, long) of ``hashes``, and few others.
+
+    Only this map goes through the Spark driver, for tasks to look hashes up with ``holds``.
     """
-    members = members.repartition("bucket")
-    # One shuffle serves the count and the join if both read the same columns.
-    counted = F.count(row_id) if set(members.columns) == {row_id, "bucket"} else F.count(F.lit(1))
-    sizes = members.groupBy("bucket").agg(counted.alias("_n")).where("_n > 1")
-    parts = F.ceil(F.col("_n") / block).cast("int")
-    own = F.pmod(F.xxhash64(row_id, F.lit(1)), parts).cast("int")
-    met = F.transform(F.sequence(F.lit(0), F.col("_parts") - 1),
-                      lambda other: F.struct(F.least("side", other).alias("a"), F.greatest("side", other).alias("b")))
-    return (members.join(sizes, "bucket")
-            .withColumns({"_parts": parts, "side": own})
-            .withColumn("_met", F.explode(met))
-            .withColumn("task", F.xxhash64("bucket", "_met.a", "_met.b"))
-            .drop("bucket", "_n", "_parts", "_met"))
+    wanted = BITS_EACH * hashes.count()
+    size = min(MOST_BITS, 1 << max(15, wanted.bit_length()))
+    place = F.col(hashes.columns[0]).bitwiseAND(F.lit(size - 1)) + 1
+    parts = (hashes.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    out = np.zeros(size // 8, np.uint8)
+    for part, bits in parts:
+        out[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` the map may hold."""
+    place = hashes.astype(np.uint64, copy=False) & np.uint64(8 * len(bits) - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def same_bucket_tasks(rows: DataFrame, row_id: str, block: int = BLOCK) -> DataFrame:
+    """Deal the rows that share one of their ``buckets`` (array of hashes) to tasks that compare them.
+
+    Replaces ``buckets`` by ``task`` (long) and ``side`` (int). Two rows with a common bucket meet in at
+    least one task. A bucket of more than ``block`` rows is split into parts and each two parts meet in a
+    task of their own, so no task gets more than a few blocks, however common the bucket is. In a task
+    with two sides, only rows of different sides need comparing.
+
+    Which buckets are shared or crowded is told by maps of hashes, so no join gathers a bucket's rows.
+    """
+    sizes = cut(rows.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    levels = [1] + [block << i for i in range(40) if block << i < largest]
+    maps = [rows.sparkSession.sparkContext.broadcast(hash_map(sizes.where(F.col("n") > least))) for least in levels]
+    discard(sizes)
+    rest = [name for name in rows.columns if name != "buckets"]
+    key = rest.index(row_id)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("buckets")
+            buckets = lists.flatten().to_numpy().view(np.uint64)
+            owner = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+            some = np.flatnonzero(holds(maps[0].value, buckets))
+            buckets, owner = buckets[some], owner[some]
+            parts = np.ones(len(some), np.int64)
+            for crowded in maps[1:]:
+                parts <<= holds(crowded.value, buckets)
+            ids = batch.column(rest[key]).to_numpy().view(np.uint64)[owner]
+            side = (mix(ids ^ mix(buckets)) % parts.astype(np.uint64)).astype(np.int64)
+            row = np.repeat(np.arange(len(some)), parts)
+            other = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+            low, high = np.minimum(side[row], other), np.maximum(side[row], other)
+            task = mix(buckets[row] + mix((low << 32 | high).astype(np.uint64)))
+            for at in range(0, len(row), DEALT):
+                take = pa.array(owner[row[at:at + DEALT]])
+                yield pa.RecordBatch.from_arrays([batch.column(name).take(take) for name in rest]
+                                                 + [pa.array(task[at:at + DEALT].view(np.int64)), pa.array(side[row[at:at + DEALT]].astype(np.int32))],
+                                                 [*rest, "task", "side"])
+
+    fields = [rows.schema[name] for name in rest] + [StructField("task", LongType()), StructField("side", IntegerType())]
+    return rows.select(*rest, "buckets").mapInArrow(deal, StructType(fields))
 
 
 def map_tasks(df: DataFrame, schema: str, fn: Callable[[pa.Table], pa.RecordBatch | None],
