@@ -4,7 +4,7 @@ A range such as ``>=1.0.0, <3.0.0`` is parsed once per driver into a list of pri
 bounds (``op`` in ``= > >= < <=`` against a full MAJOR.MINOR.PATCH[-PRE]). Matching a
 version is then a ``forall`` over those bounds. The grammar is the usual one for
 semantic-version requirements: a comma means AND; the operators are ``= > >= < <= ~ ^``
-and ``*``/``x`` wildcards; a bare version means ``^``. A version with a pre-release part
+and ``*``/``x`` wildcards; a wildcard for the whole version stands alone; a bare version means ``^``. A version with a pre-release part
 matches only if some comparator names a pre-release on the same MAJOR.MINOR.PATCH.
 """
 
@@ -17,9 +17,12 @@ from relcat.functions.expr import let
 from relcat.functions.tags import SEMVER
 
 _NUM = r"(?:\*|[xX]|0|[1-9][0-9]*)"
-_PRE = r"[0-9A-Za-z\-]+(?:\.[0-9A-Za-z\-]+)*"
+_BUILD = r"[0-9A-Za-z\-]+(?:\.[0-9A-Za-z\-]+)*"
+_IDENTIFIER = r"(?:0|[1-9][0-9]*|[0-9]*[A-Za-z\-][0-9A-Za-z\-]*)"  # numbers have no leading zero
+_PRE = rf"{_IDENTIFIER}(?:\.{_IDENTIFIER})*"
 COMPARATOR = (rf"^(=|>=|<=|>|<|~|\^)?\s*({_NUM})(?:\.({_NUM}))?(?:\.({_NUM}))?"
-              rf"(?:-({_PRE}))?(?:\+({_PRE}))?$")
+              rf"(?:-({_PRE}))?(?:\+({_BUILD}))?$")
+WILDCARDS = ("*", "x", "X")
 
 BOUND_TYPE = "struct<op:string,major:bigint,minor:bigint,patch:bigint,pre:string>"
 
@@ -108,8 +111,7 @@ def _comparator_valid(c: Column) -> Column:
     pre, build = F.regexp_extract(c, COMPARATOR, 5), F.regexp_extract(c, COMPARATOR, 6)
     def wild(t):
         return t.isin("*", "x", "X")
-    ok = c.rlike(COMPARATOR)
-    ok = ok & ~(wild(ms) & ((mis != "") & ~wild(mis) | (ps != "") & ~wild(ps)))
+    ok = c.rlike(COMPARATOR) & (~wild(ms) | c.isin(*WILDCARDS))
     ok = ok & ~(wild(mis) & (ps != "") & ~wild(ps))
     full_numeric = (ms != "") & (mis != "") & (ps != "") & ~wild(ms) & ~wild(mis) & ~wild(ps)
     ok = ok & (((pre == "") & (build == "")) | full_numeric)
@@ -119,7 +121,8 @@ def _comparator_valid(c: Column) -> Column:
 def parse_requirement(req: Column) -> Column:
     """struct(valid, bounds, pre_triples) for a range string; NULL range gives NULL."""
     comps = F.transform(F.split(req, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-    valid = F.forall(comps, lambda x: _comparator_valid(x))
+    alone = (F.size(comps) == 1) | ~F.exists(comps, lambda x: x.isin(*WILDCARDS))
+    valid = F.forall(comps, lambda x: _comparator_valid(x)) & alone
     bounds = F.flatten(F.transform(comps, lambda x: _comparator_bounds(x)))
     pre_triples = F.transform(
         F.filter(comps, lambda x: (F.regexp_extract(x, COMPARATOR, 5) != "")),
@@ -226,7 +229,7 @@ def range_verdicts_ctes() -> str:
               "(?:\\+[0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*)?$")
     part = "(\\*|[xX]|0|[1-9][0-9]*)"
     comparator = (f"^(=|>=|<=|>|<|~|\\^)?\\s*{part}(?:\\.{part})?(?:\\.{part})?"
-                  "(?:-([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$")
+                  f"(?:-({ident}(?:\\.{ident})*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$")
 
     def pre_key(pre: str) -> str:
         # precedence key of a pre-release: the empty one sorts after all others
@@ -237,16 +240,17 @@ def range_verdicts_ctes() -> str:
     wild = "IN ('*', 'x', 'X')"
     return f"""
 comps AS (
-  SELECT r.name, trim(c, ' \t\n\r') AS c
+  SELECT r.name, trim(c, ' \t\n\r') AS c, contains(r.version_req, ',') AS several
   FROM driver_registry r, unnest(string_split(r.version_req, ',')) AS s(c)
   WHERE r.version_req IS NOT NULL),
 parts AS (
   SELECT name, regexp_matches(c, '{comparator}') AS shaped,
-         regexp_extract(c, '{comparator}', ['op', 'ms', 'mis', 'ps', 'pre', 'build']) AS p
+         regexp_extract(c, '{comparator}', ['op', 'ms', 'mis', 'ps', 'pre', 'build']) AS p,
+         c {wild} AND NOT several AS anything
   FROM comps),
 checked AS (
   SELECT name, p, shaped
-         AND NOT (p.ms {wild} AND ((p.mis <> '' AND p.mis NOT {wild}) OR (p.ps <> '' AND p.ps NOT {wild})))
+         AND (p.ms NOT {wild} OR anything)
          AND NOT (p.mis {wild} AND p.ps <> '' AND p.ps NOT {wild})
          AND ((p.pre = '' AND p.build = '')
               OR (p.ms NOT IN ('', '*', 'x', 'X') AND p.mis NOT IN ('', '*', 'x', 'X')

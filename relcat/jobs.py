@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relcat.functions import assets, tags
-from relcat.operators import explore, links, releases, reports
+from relcat.operators import changelog, components, explore, links, releases, reports
 from relcat.operators import language as lang_ops
 from relcat.operators import support
 from relcat.operators import symbols as sym_ops
@@ -26,6 +26,7 @@ from relcat.session import scratch_path
 from relcat.sources import index, listings, registry, store
 from relcat.sources.tables import Inputs
 from relcat.streaming import ingest
+from relcat.streaming import releases as feed
 
 # ---- sources and registry ----------------------------------------------------------------
 
@@ -46,11 +47,11 @@ def select_driver(spark: SparkSession, folder: str, name: str | None = None) ->
 
 
 def github_assets(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.github_assets(Inputs(spark, folder).api_responses)
+    return listings.github_assets(Inputs(spark, folder).api_responses).select(*listings.ASSET_COLUMNS)
 
 
 def pypi_assets(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.pypi_assets(Inputs(spark, folder).api_responses)
+    return listings.pypi_assets(Inputs(spark, folder).api_responses).select(*listings.ASSET_COLUMNS)
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +130,14 @@ def checksum_audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     return store.checksum_audit_summary(store.verify_checksums(scanned))
 
 
+def store_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the sources list against what the store holds: a status for every asset and file."""
+    inputs = Inputs(spark, folder)
+    listed = listings.github_assets(inputs.api_responses).unionByName(listings.pypi_assets(inputs.api_responses))
+    return store.reconcile(listed.withColumn("release_tag", tags.normalize_tag(F.col("tag_name"))[0]),
+                           store.scan_artifacts(inputs.artifact_files), listings.listing_rejects(inputs.api_responses))
+
+
 def merge_releases(spark: SparkSession, folder: str) -> DataFrame:
     return CatalogBuild.shared(spark, folder).merged.select(
         "file_id", "name", "release_tag", "artifact_name", "published_at", "html_url")
@@ -162,10 +171,8 @@ def analysis_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_libraries(spark: SparkSession, folder: str) -> DataFrame:
-    """The library of each opened archive; archives without one go to a rejects table."""
-    build = CatalogBuild.shared(spark, folder)
-    build.unpack_rejects.write.parquet(scratch_path(spark, "unpack-rejects"))
-    return build.unpacked
+    """The library of each opened archive. Archives without one are in ``build_rejects_table``."""
+    return CatalogBuild.shared(spark, folder).unpacked
 
 
 # ---- binaries: symbols, stubs, links, strings ---------------------------------------------
@@ -179,10 +186,9 @@ def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locate_code(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to 50 code bytes at each located symbol."""
-    rows = Inputs(spark, folder).export_symbols.where(F.col("code").isNotNull())
-    return rows.select("library_sha256", "slice", "ordinal", "symbol", "machine",
-                       F.substring("code", 1, 50).alias("code"))
+    """Section, file offset and up to 50 code bytes of every defined symbol."""
+    inputs = Inputs(spark, folder)
+    return sym_ops.locate_code(inputs.export_symbols, inputs.library_sections)
 
 
 def filter_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,10 +224,8 @@ def scan_imports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """Link lists that all slices share; libraries whose slices differ go to a rejects table."""
-    kept, rejects = CatalogBuild.shared(spark, folder).checked_links
-    rejects.write.parquet(scratch_path(spark, "slice-rejects"))
-    return kept
+    """Link lists that all slices share. Libraries whose slices differ are in ``build_rejects_table``."""
+    return CatalogBuild.shared(spark, folder).checked_links[0]
 
 
 def classify_dependencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,8 +254,8 @@ def resolve_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Per driver with valid sources, its most frequent library language (or NULL)."""
-    return CatalogBuild.shared(spark, folder).drivers.select("name", "language")
+    """Per driver, its most frequent library language (or NULL)."""
+    return CatalogBuild.shared(spark, folder).primary_languages
 
 
 def top_repo_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +264,7 @@ def top_repo_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_labels(spark: SparkSession, folder: str, mode: str = "normalised") -> DataFrame:
     build = CatalogBuild.shared(spark, folder)
-    return lang_ops.audit_labels(build.drivers, build.inputs.repo_languages, mode)
+    return lang_ops.audit_labels(build.primary_languages, build.inputs.repo_languages, mode)
 
 
 def language_detection_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,6 +294,11 @@ def build_dependencies_table(spark: SparkSession, folder: str) -> DataFrame:
     return CatalogBuild.shared(spark, folder).dependencies
 
 
+def build_rejects_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that the catalogue build refuses, with stage and reason."""
+    return CatalogBuild.shared(spark, folder).rejects
+
+
 def flag_prereleases(spark: SparkSession, folder: str) -> DataFrame:
     keys = CatalogBuild.shared(spark, folder).merged.select("release_tag").distinct()
     version = tags.parse_version(F.col("release_tag"))
@@ -303,7 +312,7 @@ def latest_release(spark: SparkSession, folder: str) -> DataFrame:
 
 def mark_latest(spark: SparkSession, folder: str) -> DataFrame:
     """(name, release_tag, is_latest) of every library row."""
-    return CatalogBuild.shared(spark, folder).libraries.select("name", "release_tag", "is_latest")
+    return CatalogBuild.shared(spark, folder).flagged_rows.select("name", "release_tag", "is_latest")
 
 
 def release_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,6 +362,16 @@ def refresh_catalog_job(spark: SparkSession, folder: str, state: str | None = No
                                         catalog or scratch_path(spark, "catalog"))
 
 
+def catalog_backfill_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Build the catalogue in yearly steps; pass the ``state`` folder of a run that was stopped to go on with it."""
+    return refresh_plan.backfill_catalog(spark, folder, state or scratch_path(spark, "backfill"))
+
+
+def stream_release_feed(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """When each release was first and last seen, and where; pass the ``state`` folder of the last call to go on from it."""
+    return feed.stream_release_feed(spark, folder, state or scratch_path(spark, "release-feed"))
+
+
 def stream_artifact_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.stream_artifact_ingest(spark, folder, scratch_path(spark, "artifact-stream"))
 
@@ -386,11 +405,11 @@ def external_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adoption_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.adoption_timeline(CatalogBuild.shared(spark, folder).drivers)
+    return reports.adoption_timeline(CatalogBuild.shared(spark, folder).driver_rows)
 
 
 def index_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.index_totals(CatalogBuild.shared(spark, folder).tables())
+    return reports.index_totals(CatalogBuild.shared(spark, folder).countable())
 
 
 def storage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,7 +420,7 @@ def storage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_drivers(spark: SparkSession, folder: str) -> DataFrame:
     build = CatalogBuild.shared(spark, folder)
-    return reports.missing_drivers(build.inputs.driver_registry, build.drivers)
+    return reports.missing_drivers(build.inputs.driver_registry, build.driver_rows)
 
 
 def stub_share_per_driver(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,6 +440,19 @@ def symbol_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reports.symbol_drift(build.symbols, build.releases)
 
 
+def release_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release, what its binaries gained and lost since the driver's previous release."""
+    build = CatalogBuild.shared(spark, folder)
+    return changelog.release_changes(build.releases, build.flagged_rows, build.symbols, build.dependencies)
+
+
+def bill_of_materials_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Third-party libraries and Rust crates in each release's libraries."""
+    build = CatalogBuild.shared(spark, folder)
+    linked = links.classify_for_libraries(build.checked_links[0], build.flagged_rows)
+    return components.bill_of_materials(build.flagged_rows, linked, build.inputs.binary_strings)
+
+
 def stub_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per driver and release: API symbols and the share that are stubs."""
     build = CatalogBuild.shared(spark, folder)
@@ -457,19 +489,19 @@ def report_site_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def facet_counts(spark: SparkSession, folder: str, table: str = "libraries", column: str = "os",
                  k: int = 50) -> DataFrame:
-    return explore.facet_counts(CatalogBuild.shared(spark, folder).tables()[table], column, k)
+    return explore.facet_counts(CatalogBuild.shared(spark, folder).table(table, column), column, k)
 
 
 def option_counts(spark: SparkSession, folder: str, table: str = "libraries", column: str = "arch",
                   k: int = 50) -> DataFrame:
-    return explore.option_counts(CatalogBuild.shared(spark, folder).tables()[table], column, k)
+    return explore.option_counts(CatalogBuild.shared(spark, folder).table(table, column), column, k)
 
 
 def filter_equals(spark: SparkSession, folder: str, table: str = "releases",
                   equalities: dict | None = None) -> DataFrame:
     if equalities is None:
         equalities = {"is_latest": True, "has_universal_binary": True}
-    out = explore.filter_equals(CatalogBuild.shared(spark, folder).tables()[table], equalities)
+    out = explore.filter_equals(CatalogBuild.shared(spark, folder).table(table), equalities)
     return out.select("name", "release_tag", "version", "is_latest", "has_universal_binary") \
         if table == "releases" else out
 
@@ -478,9 +510,9 @@ def filter_any_of(spark: SparkSession, folder: str, table: str = "libraries",
                   selections: dict | None = None) -> DataFrame:
     if selections is None:
         selections = {"os": ["linux", "darwin"], "arch": ["arm64"]}
-    out = explore.filter_any_of(CatalogBuild.shared(spark, folder).tables()[table], selections)
-    return out.select("name", "release_tag", "os", "arch", "library_sha256") \
-        if table == "libraries" else out
+    shown = ["name", "release_tag", "os", "arch", "library_sha256"] if table == "libraries" else []
+    out = explore.filter_any_of(CatalogBuild.shared(spark, folder).table(table, *shown, *(selections if shown else [])), selections)
+    return out.select(*shown) if shown else out
 
 
 def linked_selection(spark: SparkSession, folder: str, kind: str = "language",
@@ -495,12 +527,12 @@ def order_by_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_order(spark: SparkSession, folder: str, table: str = "releases") -> DataFrame:
-    out = explore.canonical_order(table, CatalogBuild.shared(spark, folder).tables()[table])
+    out = explore.canonical_order(table, CatalogBuild.shared(spark, folder).table(table))
     return out.select("name", "release_tag", "position") if table == "releases" else out
 
 
 def page(spark: SparkSession, folder: str, table: str = "releases",
          order: list | None = None, number: int = 1, size: int | None = None) -> DataFrame:
     order = order or [("published_date", "desc")]
-    out = explore.page(CatalogBuild.shared(spark, folder).tables()[table], order, number, size, table)
+    out = explore.page(CatalogBuild.shared(spark, folder).table(table), order, number, size, table)
     return out.select("name", "release_tag", "published_date") if table == "releases" else out

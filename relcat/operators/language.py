@@ -58,9 +58,9 @@ def detect_language(strings: DataFrame, libraries: DataFrame, *, prefilter: bool
                           "go_votes", "n_strings")
 
 
-def resolve_language(library_rows: DataFrame, settings: DataFrame, detected: DataFrame) -> DataFrame:
-    """Configured registry language verbatim when set, else the detected one."""
-    conf = settings.select("name", "configured_language")
+def resolve_language(library_rows: DataFrame, configured: DataFrame, detected: DataFrame) -> DataFrame:
+    """The driver's ``configured_language`` verbatim when set, else the detected one."""
+    conf = configured.select("name", "configured_language")
     det = detected.select("library_sha256", F.col("language").alias("_detected"))
     joined = library_rows.join(conf, "name", "left").join(det, "library_sha256", "left")
     return joined.withColumn("language", F.coalesce("configured_language", "_detected")).drop(

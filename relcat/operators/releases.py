@@ -83,14 +83,14 @@ def unpack_libraries(files: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def unpack_rejects(files: DataFrame, members: DataFrame, unpacked: DataFrame) -> DataFrame:
-    """Opened archives that yield no library: no listing (corrupt) or no library member."""
+    """Opened archives that yield no library: no listing (unreadable) or no library member."""
     opened = files.where(assets.is_openable(F.col("file_format")))
     listed = members.select("artifact_sha256").distinct()
     missing = opened.join(unpacked.select("artifact_sha256"), "artifact_sha256", "left_anti")
     with_listing = missing.join(listed.withColumn("_listed", F.lit(True)), "artifact_sha256", "left")
     return with_listing.select(
-        "name", F.lit("unpack").alias("stage"), "source_id", "artifact_name",
-        F.when(F.col("_listed"), F.lit("no_library")).otherwise(F.lit("corrupt_archive")).alias("reason"))
+        "name", F.lit("unpack").alias("stage"), "source_id", "release_tag", "artifact_name",
+        F.when(F.col("_listed"), F.lit("no_library")).otherwise(F.lit("unreadable")).alias("reason"))
 
 
 def listed_asset_urls(assets_with_keys: DataFrame) -> DataFrame:
@@ -185,22 +185,21 @@ def primary_language(libraries: DataFrame) -> DataFrame:
     return winner
 
 
-def drivers_table(sources: DataFrame, releases: DataFrame, libraries: DataFrame,
-                  languages: DataFrame) -> DataFrame:
-    """One row per driver with valid sources: counts, first/latest release, language."""
+def drivers_table(sources: DataFrame, releases: DataFrame, libraries: DataFrame) -> DataFrame:
+    """One row per driver with valid sources: counts, first and latest release."""
     heads = (sources.where(F.col("source_pos") == 0)
              .select("name", "repo_owner", "repo_name"))
     rel_counts = releases.groupBy("name").agg(F.count(F.lit(1)).alias("release_count"))
     lib_counts = libraries.groupBy("name").agg(F.count(F.lit(1)).alias("library_count"))
     span = release_span(releases)
     out = (heads.join(rel_counts, "name", "left").join(lib_counts, "name", "left")
-           .join(span, "name", "left").join(languages, "name", "left"))
+           .join(span, "name", "left"))
     return out.select(
         "name", "repo_owner", "repo_name",
         F.coalesce("release_count", F.lit(0)).cast("bigint").alias("release_count"),
         F.coalesce("library_count", F.lit(0)).cast("bigint").alias("library_count"),
         "first_release_date", "first_release_version",
-        "latest_release_date", "latest_release_version", "language",
+        "latest_release_date", "latest_release_version",
     )
 
 

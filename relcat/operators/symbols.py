@@ -51,6 +51,38 @@ def number_symbols(distinct_symbols: DataFrame) -> DataFrame:
     return distinct_symbols.withColumn("symbol_index", (F.row_number().over(w) - 1).cast("bigint"))
 
 
+CODE_BYTES = 50  # most bytes of code looked at per function
+
+
+def locate_code(exports: DataFrame, sections: DataFrame) -> DataFrame:
+    """Where each defined symbol's code lies in its slice, found by its address.
+
+    The section is the first one, in header order, that is loaded and spans the address;
+    ``file_offset`` counts from the start of the slice. ``code_size`` is the number of code
+    bytes that the file holds there: up to 50, and no more than the symbol or the section has. ``code``
+    are these bytes, where they were recorded. A symbol in a gap between the sections, or
+    in a slice without headers, has NULL in these columns. Copies of a row count once.
+
+    A slice's headers are gathered in one small array and looked through for each of its
+    symbols, so symbols are never multiplied by sections.
+    """
+    headers = (sections.where(F.col("is_loaded") & (F.col("size") > 0)).groupBy("library_sha256", "slice")
+               .agg(F.array_sort(F.collect_set(F.struct(
+                   "section_index", "section_name", "address", "size", "raw_size", "file_offset"))).alias("_headers")))
+    symbols = (exports.where("is_defined").repartition("library_sha256", "slice")
+               .dropDuplicates(["library_sha256", "slice", "ordinal"]))
+    found = F.get(F.filter("_headers", lambda h: (h["address"] <= F.col("address")) & (F.col("address") - h["address"] < h["size"])), F.lit(0))
+    inside = F.col("address") - F.col("_section.address")
+    stored = F.least("_section.size", "_section.raw_size") - inside
+    size = F.greatest(F.least(F.lit(CODE_BYTES).cast("bigint"), stored, F.col("size")), F.lit(0))  # a NULL size doesn't limit
+    return (symbols.join(headers, ["library_sha256", "slice"], "left").withColumn("_section", found)
+            .withColumn("code_size", F.when(F.col("_section").isNotNull(), size))
+            .select("library_sha256", "slice", "ordinal", "symbol", "machine",
+                    F.col("_section.section_index").alias("section_index"), F.col("_section.section_name").alias("section_name"),
+                    (F.col("_section.file_offset") + inside).alias("file_offset"), "code_size",
+                    F.when(F.col("code_size") > 0, F.expr("substring(code, 1, cast(code_size as int))")).alias("code")))
+
+
 def classify_stubs(exports: DataFrame) -> DataFrame:
     """Constant each function head puts in the return register, per export with code."""
     return exports.where(F.col("code").isNotNull()).select(

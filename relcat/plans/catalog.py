@@ -202,10 +202,6 @@ class CatalogBuild:
     def unpacked(self) -> DataFrame:
         return releases.unpack_libraries(self.opened_files, self.inputs.archive_members)
 
-    @cached_property
-    def unpack_rejects(self) -> DataFrame:
-        return releases.unpack_rejects(self.opened_files, self.inputs.archive_members, self.unpacked)
-
     @cached_property
     def library_rows(self) -> DataFrame:
         """Versioned, openable files joined to their library, before language, download URL
@@ -222,11 +218,26 @@ class CatalogBuild:
 
     # ---- language -------------------------------------------------------------------------
 
+    @cached_property
+    def indexable_libraries(self) -> DataFrame:
+        """(file_id, name, library_sha256) of every indexable landed file that holds a library.
+
+        Unlike ``library_rows`` these include files of refused drivers and of releases
+        outside the driver's version range: they have a language too.
+        """
+        files = self.opened_files.where(assets.is_indexable(F.col("file_format"), F.col("os"), F.col("arch")))
+        return self._cut(files.join(self.unpacked, "artifact_sha256").select("file_id", "name", "library_sha256"))
+
+    @cached_property
+    def configured_languages(self) -> DataFrame:
+        """The language that the registry gives each driver, whether or not the driver is valid."""
+        return self.registry.groupBy("name").agg(F.min("language").alias("configured_language"))
+
     @cached_property
     def detection_targets(self) -> DataFrame:
-        """Libraries of drivers without a configured language: the only ones detected."""
-        unconfigured = self.settings.where(F.col("configured_language").isNull()).select("name")
-        return self.library_rows.join(unconfigured, "name", "left_semi").select("library_sha256").distinct()
+        """Libraries that a driver without a configured language ships: the only ones detected."""
+        configured = self.configured_languages.where(F.col("configured_language").isNotNull())
+        return self.indexable_libraries.join(configured, "name", "left_anti").select("library_sha256").distinct()
 
     @cached_property
     def detected(self) -> DataFrame:
@@ -235,9 +246,13 @@ class CatalogBuild:
     @cached_property
     def languages(self) -> DataFrame:
         """resolve_language rows: file_id, name, library_sha256, language."""
-        return lang_ops.resolve_language(
-            self.library_rows.select("file_id", "name", "library_sha256"),
-            self.settings, self.detected).select("file_id", "name", "library_sha256", "language")
+        return lang_ops.resolve_language(self.indexable_libraries, self.configured_languages, self.detected)
+
+    @cached_property
+    def primary_languages(self) -> DataFrame:
+        """(name, language) of every configured driver and every driver with libraries."""
+        return self.registry.select("name").distinct().join(
+            releases.primary_language(self.languages), "name", "full")
 
     # ---- catalogue tables -----------------------------------------------------------------
 
@@ -271,9 +286,14 @@ class CatalogBuild:
     def releases(self) -> DataFrame:
         return releases.mark_latest(self.releases_unflagged, self.latest).select(*RELEASE_COLUMNS)
 
+    @cached_property
+    def driver_rows(self) -> DataFrame:
+        """The drivers table without its language, so that no string is read for it."""
+        return releases.drivers_table(self.sources, self.releases, self.flagged_rows)
+
     @cached_property
     def drivers(self) -> DataFrame:
-        return drivers_from(self.sources, self.releases, self.libraries)
+        return self.driver_rows.join(self.primary_languages, "name", "left").select(*DRIVER_COLUMNS)
 
     # ---- symbols ----------------------------------------------------------------------------
 
@@ -310,14 +330,40 @@ class CatalogBuild:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        """Every refusal of the build: registry, listings, archives and link lists."""
-        libs = self.library_rows.select("library_sha256", "name", "source_id", "artifact_name")
-        slice_rejects = self.checked_links[1].join(libs, "library_sha256", "inner").select(
-            "name", "stage", "source_id", "artifact_name", "reason")
-        reg = registry.registry_rejects(self.inputs.driver_registry).select(
-            "name", "stage", F.lit(None).cast("string").alias("source_id"),
-            F.lit(None).cast("string").alias("artifact_name"), "reason")
-        return reg.unionByName(self.unpack_rejects).unionByName(slice_rejects)
+        """Every refusal of the build, with its stage and reason.
+
+        Drivers that the registry check refuses, listing pages that don't parse, indexed
+        archives that can't be read or hold no library, and libraries whose slices link
+        different libraries. Each indexed file of a format that is opened is either a
+        library row or a refusal.
+        """
+        parts = [registry.registry_rejects(self.inputs.driver_registry),
+                 listings.listing_rejects(self.inputs.api_responses),
+                 releases.unpack_rejects(self.versioned, self.inputs.archive_members, self.unpacked),
+                 self.checked_links[1].join(self.library_rows, "library_sha256")]
+        columns = [f.name for f in schemas.REJECTS.fields]
+        out = self.spark.createDataFrame([], schemas.REJECTS)
+        for part in parts:
+            out = out.unionByName(part.select(*[c for c in columns if c in part.columns]), allowMissingColumns=True)
+        return out
+
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """One catalogue table. If only ``columns`` of it are needed, others may be missing or added.
+
+        Library rows then come without language and download URL, where those aren't asked
+        for, so neither strings nor listings are read.
+        """
+        if name not in schemas.CATALOG:
+            raise ValueError(f"unknown catalogue table {name!r}")
+        if columns and name == "libraries" and set(columns) <= set(self.flagged_rows.columns):
+            return self.flagged_rows
+        if columns and name == "drivers" and set(columns) <= set(self.driver_rows.columns):
+            return self.driver_rows
+        return getattr(self, name)
+
+    def countable(self) -> dict[str, DataFrame]:
+        """The rows of the five tables, for counting: some columns are left out."""
+        return {name: self.table(name, "name") for name in schemas.CATALOG}
 
     def tables(self) -> dict[str, DataFrame]:
         return {"drivers": self.drivers, "releases": self.releases, "libraries": self.libraries,
@@ -337,7 +383,7 @@ def write_catalog(build: CatalogBuild, root: str, *, strict: bool = False) -> st
 
     spark = build.spark
     if strict:
-        reports.require_no_missing(reports.missing_drivers(build.registry, build.drivers))
+        reports.require_no_missing(reports.missing_drivers(build.registry, build.driver_rows))
     version = index.new_version_path(root)
     index.write_tables(build.tables(), version)
     build.rejects.write.mode("overwrite").parquet(f"{version}/rejects")
@@ -345,13 +391,6 @@ def write_catalog(build: CatalogBuild, root: str, *, strict: bool = False) -> st
     return version
 
 
-def drivers_from(sources: DataFrame, releases_df: DataFrame, libraries_df: DataFrame) -> DataFrame:
-    """The drivers table from the sources, releases and (language-resolved) libraries."""
-    langs = releases.primary_language(libraries_df)
-    out = releases.drivers_table(sources, releases_df, libraries_df, langs)
-    return out.select(*DRIVER_COLUMNS)
-
-
 def symbols_from(library_rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Symbols table: each library row times its numbered symbols, keyed by binary."""
     libs = library_rows.select("library_sha256", *_FACT_KEYS)

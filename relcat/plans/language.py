@@ -1,5 +1,5 @@
 """The language branch: strings of every new library to per-library votes, reusing
-stored results keyed by content hash and analysis version.
+stored results.
 
 Detection runs only for libraries used by a driver without a configured language; the
 others are recorded as not attempted, so a later run (for example after the
@@ -10,44 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from relcat.functions import assets
-from relcat.operators import language as lang_ops
 from relcat.plans.catalog import CatalogBuild
-from relcat.plans.refresh import CURRENT_VERSION, FactStore
-
-
-def indexable_libraries(build: CatalogBuild) -> DataFrame:
-    """(name, library_sha256) of every indexable file that holds a library."""
-    files = build.indexable.where(assets.is_openable(F.col("file_format")))
-    return files.join(build.unpacked, "artifact_sha256", "inner").select("name", "library_sha256")
+from relcat.plans.refresh import CURRENT_VERSION, FactStore, detected_languages
 
 
 def language_detection_job(spark: SparkSession, folder: str, state_root: str,
                            version: str = CURRENT_VERSION) -> DataFrame:
-    """Per library: whether detection was attempted, the language and the string count.
-
-    The vote counts stay in the stored ``detections`` table next to each result.
-    """
+    """Per library of an indexable file: whether detection was attempted, the language, the
+    votes and the number of strings (NULL where it wasn't)."""
     build = CatalogBuild(spark, folder)
-    store = FactStore(spark, state_root)
-    libs = indexable_libraries(build)
-    unconfigured = build.settings.where(F.col("configured_language").isNull()).select("name")
-    targets = libs.join(unconfigured, "name", "left_semi").select("library_sha256").distinct()
-
-    stored_schema = StructType(
-        list(lang_ops.detect_language(build.inputs.binary_strings, targets).schema.fields)
-        + [StructField("analysis_version", StringType())])
-    stored = store.read("detections", stored_schema).where(F.col("analysis_version") == version)
-    todo = targets.join(stored.select("library_sha256"), "library_sha256", "left_anti")
-    fresh = lang_ops.detect_language(build.inputs.binary_strings, todo, prefilter=True)
-    store.append({"detections": fresh.withColumn("analysis_version", F.lit(version))})
-
-    results = (store.read("detections", stored_schema).where(F.col("analysis_version") == version)
-               .drop("analysis_version").dropDuplicates(["library_sha256"]))
-    attempted = targets.join(results, "library_sha256", "inner").withColumn("attempted", F.lit(True))
-    all_libs = libs.select("library_sha256").distinct()
-    out = all_libs.join(attempted, "library_sha256", "left")
-    return out.select("library_sha256", F.coalesce("attempted", F.lit(False)).alias("attempted"),
-                      "language", "n_strings")
+    detected = detected_languages(build, FactStore(spark, state_root, version))
+    attempted = build.detection_targets.withColumn("attempted", F.lit(True)).join(detected, "library_sha256", "left")
+    # A library without strings has no stored facts; its votes are zero.
+    votes = ["rust_votes", "cpp_votes", "c_votes", "go_votes", "n_strings"]
+    attempted = attempted.fillna(0, votes)
+    libraries = build.indexable_libraries.select("library_sha256").where("library_sha256 is not null").distinct()
+    return libraries.join(attempted, "library_sha256", "left").select(
+        "library_sha256", F.coalesce("attempted", F.lit(False)).alias("attempted"), "language", *votes)

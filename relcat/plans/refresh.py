@@ -1,32 +1,37 @@
 """Incremental rebuild: analyse only new artifacts, keep their facts, recompute the rest.
 
 Facts derived from content (the library of each archive, the numbered symbols with their
-verdicts, the checked link lists and the detected language) are stored by content hash
-and analysis version in a :class:`FactStore`. A refresh analyses only the artifacts and
-libraries without stored facts, appends those it finds, and then rebuilds every rollup and
-``is_latest`` flag from the stored facts, because a new release can change the flags of
-old rows.
+verdicts, the checked link lists and the detected language) are stored in a
+:class:`FactStore`, together with a digest of the input rows they came from. A refresh
+analyses only the archives and libraries whose rows have no stored facts: new ones, and
+those of which further rows landed since. It then rebuilds every rollup and ``is_latest``
+flag from the stored facts, because a new release can change the flags of old rows.
 
 Appends are idempotent: a batch becomes visible only when its marker is written, and the
 next run computes its work list against the visible batches. A run that stops before the
 marker leaves an invisible batch that the rerun simply repeats, so no fact is stored
 twice.
+
+A backfill (:func:`backfill_catalog`) does the same in yearly steps.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from relcat import schemas
 from relcat.functions import assets
 from relcat.operators import language as lang_ops
 from relcat.operators import links, releases, reports, symbols
 from relcat.plans.catalog import DEFAULT_AS_OF, CatalogBuild, write_catalog
 from relcat.sources import index
+from relcat.sources.tables import Inputs
 
 CURRENT_VERSION = "3"
 _MARKER = "_COMPLETE"
@@ -54,12 +59,26 @@ def analysis_cache_upsert(cache: DataFrame, misses: DataFrame, as_of: str,
     return prior.unionByName(fresh)
 
 
+def digests(rows: DataFrame, key: str) -> DataFrame:
+    """(key, digest) of the rows of each ``key``: how many there are and the sum of their hashes.
+
+    The order of the rows doesn't matter, and Spark adds up most of it before the shuffle.
+    """
+    row_hash = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])  # hashes alone skip NULLs
+    return rows.groupBy(key).agg(
+        F.concat_ws(":", F.count(F.lit(1)), F.sum(row_hash.cast("decimal(20, 0)"))).alias("digest"))
+
+
 class FactStore:
-    """Append-only tables under ``root``, written in batches that become visible atomically."""
+    """Append-only tables under ``root``, written in batches that become visible atomically.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows are read back only under the analysis ``version`` that wrote them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: str = CURRENT_VERSION):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.version = version
 
     def _batches(self) -> list[str]:
         fs, p = index._fs(self.spark, self.root)
@@ -73,14 +92,65 @@ class FactStore:
         paths = [f"{b}/{table}" for b in self._batches() if index._exists(self.spark, f"{b}/{table}")]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if "analysis_version" in schema.names:
+            return self.spark.read.schema(schema).parquet(*paths)
+        stored = StructType([*schema.fields, StructField("analysis_version", StringType())])
+        return (self.spark.read.schema(stored).parquet(*paths)
+                .where(F.col("analysis_version") == self.version).drop("analysis_version"))
 
-    def append(self, tables: dict[str, DataFrame]) -> str:
+    def append(self, **tables: DataFrame) -> None:
         batch = f"{self.root}/batch={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
+            if "analysis_version" not in df.columns:
+                df = df.withColumn("analysis_version", F.lit(self.version))
             df.write.mode("overwrite").parquet(f"{batch}/{name}")
         index.mark_complete(self.spark, batch)
-        return batch
+
+    def analysed(self, build: CatalogBuild, name: str, rows: DataFrame, targets: DataFrame,
+                 analyse: Callable[[DataFrame], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        """The tables that ``analyse`` derives from ``rows``, for each key of ``targets``.
+
+        The first column of ``targets`` is the key; results may depend on its other ones.
+        Only the rows of keys that are new or have changed are analysed; all other results
+        come from the store. ``name`` is the table that lists what has been analysed.
+        """
+        key, *more = targets.columns
+        current = build._cut(digests(rows.join(targets, key, "left_semi"), key).join(targets, key))
+        todo = current.join(self.read(name, current.schema), current.columns, "left_anti")
+        new = {table: df.join(todo, key) for table, df in analyse(rows.join(todo, key, "left_semi")).items()}
+        self.append(**new, **{name: todo})
+        return {table: self.read(table, df.schema).join(current, current.columns, "left_semi").drop("digest", *more)
+                for table, df in new.items()}
+
+
+def detected_languages(build: CatalogBuild, store: FactStore) -> DataFrame:
+    """Language and votes of the build's libraries that have strings and need detection."""
+    return store.analysed(build, "read_strings", build.inputs.binary_strings, build.detection_targets, lambda strings: {
+        "detected": lang_ops.detect_language(strings, strings)})["detected"]
+
+
+def reuse_facts(build: CatalogBuild, store: FactStore) -> None:
+    """Let ``build`` take its facts from ``store``, after analysing what the store lacks."""
+    inputs = build.inputs
+    opened = build.opened_files.select("artifact_sha256").distinct()
+    build.unpacked = store.analysed(build, "opened", inputs.archive_members, opened, lambda members: {
+        "unpacked": releases.unpack_libraries(build.opened_files, members)})["unpacked"]
+
+    # Symbol names depend on whether a darwin artifact ships the library.
+    libraries = build.unpacked.select("library_sha256").distinct()
+    darwin = build.darwin_libraries.distinct().withColumn("darwin", F.lit(True))
+    targets = libraries.join(darwin, "library_sha256", "left").fillna(False, ["darwin"])
+    build.verdicts = store.analysed(build, "scanned", inputs.export_symbols, targets, lambda exports: {
+        "verdicts": symbols.numbered_verdicts(symbols.filter_symbols(exports, darwin, build.prefixes))})["verdicts"]
+
+    linked = store.analysed(build, "linked", inputs.link_entries, libraries, lambda entries: dict(
+        zip(("checked_links", "slice_rejects"), links.check_slices(entries))))
+    build.checked_links = linked["checked_links"], linked["slice_rejects"]
+    build.detected = detected_languages(build, store)
+
+
+def _indexable(build: CatalogBuild) -> DataFrame:
+    return build.scanned_classified.where(assets.is_indexable(F.col("file_format"), F.col("os"), F.col("arch")))
 
 
 def refresh_catalog(spark: SparkSession, folder: str, state_root: str, catalog_root: str, *,
@@ -91,61 +161,17 @@ def refresh_catalog(spark: SparkSession, folder: str, state_root: str, catalog_r
     misses) and reused (cache hits) files.
     """
     build = CatalogBuild(spark, folder, as_of=as_of)
-    store = FactStore(spark, state_root)
+    store = FactStore(spark, state_root, version)
 
     # what the cache already covers: the landed cache plus every batch this store wrote
-    cache_schema = build.inputs.analysis_cache.schema
-    prior_cache = build.inputs.analysis_cache.unionByName(store.read("analysis_cache", cache_schema))
-    classified = build.scanned_classified
-    files = classified.where(assets.is_indexable(F.col("file_format"), F.col("os"), F.col("arch")))
-    split = split_by_cache(files, prior_cache, version)
-    # two scalars of the whole run, taken before this run's own rows reach the cache
+    landed = build.inputs.analysis_cache
+    split = build._cut(split_by_cache(_indexable(build), landed.unionByName(store.read("analysis_cache", landed.schema)), version))
     counts = split.agg(F.count_if(~F.col("cached")).alias("a"), F.count_if("cached").alias("r")).first()
 
-    def stored(table: str, like: DataFrame) -> DataFrame:
-        """Facts of this analysis version."""
-        schema = StructType([*like.schema.fields, StructField("analysis_version", StringType())])
-        return store.read(table, schema).where(F.col("analysis_version") == version).drop("analysis_version")
-
-    def append(**tables: DataFrame) -> None:
-        store.append({name: df.withColumn("analysis_version", F.lit(version)) for name, df in tables.items()})
-
-    # An item counts as analysed only once its facts are stored, so what lands late is picked up.
-    unpacked = releases.unpack_libraries(build.opened_files, build.inputs.archive_members)
-    opened = stored("unpacked", unpacked)
-    append(unpacked=releases.unpack_libraries(
-        build.opened_files.join(opened, "artifact_sha256", "left_anti"), build.inputs.archive_members))
-    build.unpacked = stored("unpacked", unpacked)
-
-    # Symbol names depend on whether a darwin artifact ships the library, so that is part of their key.
-    key = ["library_sha256", "darwin"]
-    darwin = build.darwin_libraries.distinct().withColumn("darwin", F.lit(True))
-    libraries = (build.unpacked.select("library_sha256").distinct().join(darwin, "library_sha256", "left")
-                 .withColumn("darwin", F.coalesce("darwin", F.lit(False))))
-    exports = build.inputs.export_symbols
-    scanned = (libraries.join(stored("scanned", libraries), key, "left_anti")
-               .join(exports, "library_sha256", "left_semi"))
-    new_verdicts = symbols.numbered_verdicts(symbols.filter_symbols(
-        exports.join(scanned, "library_sha256", "left_semi"), build.darwin_libraries, build.prefixes)).join(scanned, "library_sha256")
-    checked, slice_rejects = links.check_slices(build.inputs.link_entries)
-    linked = (stored("checked_links", checked).select("library_sha256")
-              .unionByName(stored("slice_rejects", slice_rejects).select("library_sha256")))
-    new_checked, new_slice_rejects = links.check_slices(build.inputs.link_entries.join(
-        libraries.join(linked, "library_sha256", "left_anti"), "library_sha256", "left_semi"))
-    detected = lang_ops.detect_language(build.inputs.binary_strings, libraries)
-    new_detected = lang_ops.detect_language(
-        build.inputs.binary_strings, libraries.join(stored("detected", detected), "library_sha256", "left_anti"),
-        prefilter=True).where("n_strings > 0")
-    append(scanned=scanned, verdicts=new_verdicts, checked_links=new_checked, slice_rejects=new_slice_rejects,
-           detected=new_detected)
-    store.append({"analysis_cache": (
-        split.where(~F.col("cached")).select("artifact_sha256").distinct()
-        .select("artifact_sha256", F.lit(version).alias("analysis_version"), F.lit(as_of).cast("timestamp").alias("analyzed_at")))})
-
-    # rebuild every table from the stored facts
-    build.verdicts = stored("verdicts", new_verdicts).join(libraries, key, "left_semi").drop("darwin")
-    build.checked_links = stored("checked_links", checked), stored("slice_rejects", slice_rejects)
-    build.detected = stored("detected", detected)
+    reuse_facts(build, store)
+    store.append(analysis_cache=split.where(~F.col("cached")).select(
+        "artifact_sha256", F.lit(version).alias("analysis_version"),
+        F.lit(as_of).cast("timestamp").alias("analyzed_at")).distinct())
     write_catalog(build, catalog_root)
 
     tables = index.open_index(spark, catalog_root, register_views=False)
@@ -155,6 +181,54 @@ def refresh_catalog(spark: SparkSession, folder: str, state_root: str, catalog_r
         F.lit(counts["r"]).cast("bigint").alias("reused_count"))
 
 
+def backfill_catalog(spark: SparkSession, folder: str, state_root: str, *, as_of: str = DEFAULT_AS_OF,
+                     version: str = CURRENT_VERSION) -> DataFrame:
+    """Build the catalogue year by year of landed files; one row per step.
+
+    Each step sees the files landed up to the end of its (UTC) year and every other table
+    whole, and writes a catalogue that equals a full build over them under
+    ``{state_root}/catalog``. Facts, finished steps and their latest releases are kept in
+    ``state_root``: a run that was stopped goes on with the step it was in and analyses
+    nothing again. A finished step is repeated only if files of its time landed since.
+
+    ``analysed_count`` counts the contents (distinct hashes of indexable files) that are
+    new in the year, ``reused_count`` those of earlier years, and ``latest_changed`` the
+    drivers whose latest release is another one than after the step before.
+    """
+    store = FactStore(spark, f"{state_root.rstrip('/')}/facts", version)
+    catalog_root = f"{state_root.rstrip('/')}/catalog"
+    inputs, whole = Inputs(spark, folder), CatalogBuild(spark, folder, as_of=as_of)
+    year = F.year("modified_at").cast("bigint")
+    per_year = inputs.artifact_files.groupBy(year.alias("year")).count().where("year is not null").orderBy("year").collect()  # one row a year
+    arrivals = whole._cut(_indexable(whole).groupBy("artifact_sha256").agg(F.min(year).alias("year")))
+
+    steps, landed, before = [], 0, F.lit(False)
+    for this, count in per_year:
+        landed += count
+        step = (F.col("landed_year") == this) & (F.col("files") == landed)
+        if store.read("steps", schemas.BACKFILL_STEPS).where(step).isEmpty():
+            build = CatalogBuild(spark, folder, as_of=as_of, inputs=inputs.with_tables(
+                artifact_files=inputs.artifact_files.where(year <= this)))
+            build.sources, build.settings, build.classified_names = whole.sources, whole.settings, whole.classified_names
+            reuse_facts(build, store)
+            write_catalog(build, catalog_root)
+            tables = index.open_index(spark, catalog_root, register_views=False)
+            mark = {"landed_year": F.lit(this).cast("bigint"), "files": F.lit(landed).cast("bigint")}
+            latest = tables["releases"].where("is_latest").select("name", "release_tag")
+            changed = latest.join(store.read("latest", schemas.BACKFILL_LATEST).where(before), ["name", "release_tag"], "left_anti")
+            report = (arrivals.agg(F.count_if(F.col("year") == this).alias("analysed_count"), F.count_if(F.col("year") < this).alias("reused_count"))
+                      .join(tables["libraries"].agg(F.count(F.lit(1)).alias("library_count")))
+                      .join(tables["releases"].agg(F.count(F.lit(1)).alias("release_count")))
+                      .join(changed.agg(F.count(F.lit(1)).alias("latest_changed"))))  # one row each
+            store.append(steps=report.withColumns(mark), latest=latest.withColumns(mark))
+        steps.append(step)
+        before = step
+    done = F.lit(False)
+    for step in steps:
+        done = done | step
+    return store.read("steps", schemas.BACKFILL_STEPS).where(done).drop("files").orderBy("landed_year")
+
+
 def _split_by_cache_sql() -> str:
     from relcat.operators.releases import FILTER_INDEXABLE_SQL
 

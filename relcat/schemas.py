@@ -52,6 +52,9 @@ BINARY_STRINGS = _s(("library_sha256", S), ("offset", L), ("value", S))
 
 ANALYSIS_CACHE = _s(("artifact_sha256", S), ("analysis_version", S), ("analyzed_at", T))
 
+LIBRARY_SECTIONS = _s(("library_sha256", S), ("slice", L), ("section_index", L), ("section_name", S),
+                      ("address", L), ("size", L), ("raw_size", L), ("file_offset", L), ("is_loaded", B))
+
 REPO_LANGUAGES = _s(("repo", S), ("name", S), ("languages", MapType(StringType(), LongType())),
                     ("expected_label", S))
 
@@ -66,6 +69,7 @@ INPUTS = {
     "binary_strings": BINARY_STRINGS,
     "analysis_cache": ANALYSIS_CACHE,
     "repo_languages": REPO_LANGUAGES,
+    "library_sections": LIBRARY_SECTIONS,
 }
 
 # ---- landed JSON documents -------------------------------------------------------------
@@ -114,4 +118,10 @@ CATALOG = {
     "dependencies": DEPENDENCIES,
 }
 
-REJECTS = _s(("name", S), ("stage", S), ("source_id", S), ("artifact_name", S), ("reason", S))
+REJECTS = _s(("name", S), ("stage", S), ("source_id", S), ("release_tag", S), ("artifact_name", S), ("reason", S))
+
+# ---- steps of a backfill -----------------------------------------------------------------------
+
+BACKFILL_STEPS = _s(("landed_year", L), ("files", L), ("analysed_count", L), ("reused_count", L),
+                    ("library_count", L), ("release_count", L), ("latest_changed", L))
+BACKFILL_LATEST = _s(("landed_year", L), ("files", L), ("name", S), ("release_tag", S))

@@ -32,7 +32,8 @@ def github_assets(responses: DataFrame) -> DataFrame:
     """One row per release asset of the latest code-host pages, drafts dropped.
 
     Bodies that are not a JSON array of releases are skipped (see
-    :func:`listing_rejects`). A missing ``draft`` means false; pre-releases stay.
+    :func:`listing_rejects`). A missing ``draft`` means false; pre-releases stay. Code hosts
+    list no ``sha256``.
     """
     pages = latest_pages(responses, "github").select(
         "name", "source_id", github_page(F.col("body")).alias("releases"))
@@ -49,9 +50,29 @@ def github_assets(responses: DataFrame) -> DataFrame:
         F.col("a.url").alias("api_url"),
         F.col("a.size").alias("size"),
         F.col("a.download_count").alias("download_count"),
+        F.lit(None).cast("string").alias("sha256"),
     )
 
 
+def _is_wheel(file: Column) -> Column:
+    return (file["packagetype"] == "bdist_wheel") & file["filename"].endswith(".whl")
+
+
+def listed_releases(responses: DataFrame) -> DataFrame:
+    """(name, source_id, tag_name, fetched_at) of every release that a response lists, once per response.
+
+    All fetches of a page count. Drafts are left out, and so are package versions without
+    a wheel; code-host releases without assets stay. Bodies that don't parse are skipped.
+    """
+    who = ["name", "source_id", "fetched_at"]
+    releases = responses.where("kind = 'github'").select(*who, F.explode(github_page(F.col("body"))).alias("r"))
+    tagged = releases.where(~F.coalesce("r.draft", F.lit(False))).select(*who, "r.tag_name")
+    versions = responses.where("kind = 'pypi'").select(
+        *who, F.explode(F.from_json("body", schemas.PYPI_PROJECT)["releases"]).alias("tag_name", "files"))
+    built = versions.where(F.exists("files", _is_wheel)).select(*who, "tag_name")
+    return tagged.unionByName(built)
+
+
 def pypi_assets(responses: DataFrame) -> DataFrame:
     """One row per wheel file of each version of the latest package-index documents.
 
@@ -65,8 +86,7 @@ def pypi_assets(responses: DataFrame) -> DataFrame:
     versions = docs.select("name", "source_id", F.col("doc.info.name").alias("package"),
                            F.explode("doc.releases").alias("tag_name", "files"))
     versions = versions.withColumn(
-        "wheels", F.filter("files", lambda f: (f["packagetype"] == "bdist_wheel")
-                           & f["filename"].endswith(".whl")))
+        "wheels", F.filter("files", _is_wheel))
     versions = versions.where(F.size("wheels") > 0).withColumn(
         "published_at",
         F.array_min(F.transform("wheels", lambda f: parse_rfc3339(f["upload_time_iso_8601"]))))
@@ -81,6 +101,7 @@ def pypi_assets(responses: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("api_url"),
         F.col("f.size").alias("size"),
         F.lit(0).cast("bigint").alias("download_count"),
+        F.col("f.digests.sha256").alias("sha256"),
     )
 
 
@@ -99,7 +120,7 @@ def listing_rejects(responses: DataFrame) -> DataFrame:
     bad = gh.unionByName(py)
     return bad.select("name", F.lit("listing").alias("stage"), "source_id",
                       F.lit(None).cast("string").alias("artifact_name"),
-                      F.lit("unparsable_body").alias("reason"))
+                      F.lit("unparsable").alias("reason"))
 
 
 # DuckDB form of github_assets over the raw api_responses table, used to check it.

@@ -102,7 +102,7 @@ def select_driver(registry: DataFrame, name: str | None = None) -> DataFrame:
 # registry_sources and registry_rejects. A range is valid when every comma-separated
 # comparator is an optional operator and a version of up to three parts (numbers or the
 # wildcards * x X); a pre-release or build suffix needs three numeric parts, and a
-# wildcard may only be followed by wildcards.
+# wildcard may only be followed by wildcards; one for the whole version stands alone.
 _REGISTRY_CHECKS_SQL = """
 WITH urls AS (
   SELECT r.name, u.pos - 1 AS source_pos, regexp_replace(u.url, '/+$', '') AS url
@@ -116,20 +116,19 @@ parsed AS (
          END AS kind
   FROM urls),
 comparators AS (
-  SELECT name, trim(c, ' \t\n\r') AS c
+  SELECT name, trim(c, ' \t\n\r') AS c, contains(version_req, ',') AS several
   FROM driver_registry, unnest(string_split(version_req, ',')) AS t(c)
   WHERE version_req IS NOT NULL),
 comparator_parts AS (
-  SELECT name, c,
-         regexp_extract(c, '^(=|>=|<=|>|<|~|\\^)?\\s*(\\*|[xX]|0|[1-9][0-9]*)(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:-([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$',
+  SELECT name, c, c IN ('*', 'x', 'X') AND NOT several AS anything,
+         regexp_extract(c, '^(=|>=|<=|>|<|~|\\^)?\\s*(\\*|[xX]|0|[1-9][0-9]*)(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:-((?:0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*)(?:\\.(?:0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*))*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$',
                         ['op', 'major', 'minor', 'patch', 'pre', 'build']) AS p,
-         regexp_matches(c, '^(=|>=|<=|>|<|~|\\^)?\\s*(\\*|[xX]|0|[1-9][0-9]*)(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:-([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$') AS shaped
+         regexp_matches(c, '^(=|>=|<=|>|<|~|\\^)?\\s*(\\*|[xX]|0|[1-9][0-9]*)(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:\\.(\\*|[xX]|0|[1-9][0-9]*))?(?:-((?:0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*)(?:\\.(?:0|[1-9][0-9]*|[0-9]*[A-Za-z-][0-9A-Za-z-]*))*))?(?:\\+([0-9A-Za-z-]+(?:\\.[0-9A-Za-z-]+)*))?$') AS shaped
   FROM comparators),
 comparator_ok AS (
   SELECT name,
          shaped
-         AND NOT (p.major IN ('*', 'x', 'X') AND ((p.minor <> '' AND p.minor NOT IN ('*', 'x', 'X'))
-                                                OR (p.patch <> '' AND p.patch NOT IN ('*', 'x', 'X'))))
+         AND (p.major NOT IN ('*', 'x', 'X') OR anything)
          AND NOT (p.minor IN ('*', 'x', 'X') AND p.patch <> '' AND p.patch NOT IN ('*', 'x', 'X'))
          AND ((p.pre = '' AND p.build = '')
               OR (p.major NOT IN ('', '*', 'x', 'X') AND p.minor NOT IN ('', '*', 'x', 'X')

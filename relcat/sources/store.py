@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relcat import schemas
@@ -24,6 +24,36 @@ def scan_artifacts(artifact_files: DataFrame) -> DataFrame:
     return artifact_files.where(keep).withColumn("release_tag", F.col("folder"))
 
 
+def reconcile(assets: DataFrame, files: DataFrame, unparsable: DataFrame) -> DataFrame:
+    """One row per (name, source_id, release_tag, artifact_name) listed or landed, with the
+    number of assets and files and the first status that applies.
+
+    ``missing``: no file. ``unchecked``: not listed, but a listing of that source (in
+    ``unparsable``) can't be read. ``unlisted``: not listed. ``size_mismatch`` and
+    ``digest_mismatch``: sizes or SHA-256 digests are listed, and no file has one of them. Else ``ok``.
+
+    Both sides are counted in one grouping, so repeated rows don't multiply, and files of the
+    flat layout (NULL source) get a row too.
+    """
+    key = ["name", "source_id", "release_tag", "artifact_name"]
+    both = assets.select(*key, F.lit(True).alias("listed"), "size", F.lower("sha256").alias("digest")).unionByName(
+        files.select(*key, F.lit(False).alias("listed"), F.col("size_bytes").alias("size"), F.lower("artifact_sha256").alias("digest")))
+    listed = F.col("listed")
+    rows = both.groupBy(*key).agg(
+        F.count_if(listed).alias("asset_count"), F.count_if(~listed).alias("file_count"),
+        *[F.collect_set(F.when(side, F.col(c))).alias(f"{name}_{c}") for name, side in (("asset", listed), ("file", ~listed)) for c in ("size", "digest")])
+    unread = unparsable.select("name", "source_id").distinct().withColumn("unread", F.lit(True))
+
+    def differs(column: str) -> Column:
+        return (F.size(f"asset_{column}") > 0) & ~F.arrays_overlap(f"asset_{column}", f"file_{column}")
+
+    status = (F.when(F.col("file_count") == 0, "missing")
+              .when((F.col("asset_count") == 0) & F.col("unread"), "unchecked")
+              .when(F.col("asset_count") == 0, "unlisted")
+              .when(differs("size"), "size_mismatch").when(differs("digest"), "digest_mismatch").otherwise("ok"))
+    return rows.join(unread, ["name", "source_id"], "left").select(*key, "asset_count", "file_count", status.alias("status"))
+
+
 def release_metadata(sidecars: DataFrame) -> DataFrame:
     """Publication date and URL per (name, source_id, folder), first written record winning.
 

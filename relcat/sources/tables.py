@@ -68,6 +68,10 @@ class Inputs:
     def analysis_cache(self) -> DataFrame:
         return self.table("analysis_cache")
 
+    @cached_property
+    def library_sections(self) -> DataFrame:
+        return self.table("library_sections")
+
     @cached_property
     def repo_languages(self) -> DataFrame:
         return self.table("repo_languages")
