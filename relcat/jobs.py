@@ -9,6 +9,8 @@ the session's shared checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +94,9 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return dl.DownloadPlan(spark, folder).report
 
 
-def download_planning_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The download job, writing plan, report and rejects; returns the written plan."""
-    return dl.download_planning_job(spark, folder, out=scratch_path(spark, "download-plan"))
+def download_planning_job(spark: SparkSession, folder: str, driver: str | None = None) -> DataFrame:
+    """The download job of all drivers or of one, writing plan, report and rejects; returns the written plan."""
+    return dl.download_planning_job(spark, folder, out=scratch_path(spark, "download-plan"), driver=driver)
 
 
 # ---- artifact store ------------------------------------------------------------------------
@@ -158,9 +160,10 @@ def filter_indexable(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", "name", "release_tag", "artifact_name", "os", "arch", "file_format")
 
 
-def split_by_cache(spark: SparkSession, folder: str) -> DataFrame:
+def split_by_cache(spark: SparkSession, folder: str, analysis_version: str = refresh_plan.CURRENT_VERSION) -> DataFrame:
+    """Whether each indexable file has an analysis of the given version that can be used again."""
     build = CatalogBuild.shared(spark, folder)
-    return refresh_plan.split_by_cache(_indexable_scanned(build), build.inputs.analysis_cache)
+    return refresh_plan.split_by_cache(_indexable_scanned(build), build.inputs.analysis_cache, analysis_version)
 
 
 def analysis_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,8 +194,10 @@ def locate_code(spark: SparkSession, folder: str) -> DataFrame:
     return sym_ops.locate_code(inputs.export_symbols, inputs.library_sections)
 
 
-def filter_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return CatalogBuild.shared(spark, folder).filtered_exports.select(
+def filter_symbols(spark: SparkSession, folder: str, prefixes: Sequence[str] = sym_ops.DEFAULT_PREFIXES) -> DataFrame:
+    """Symbols whose name starts with any of the prefixes; without prefixes, all of them."""
+    build = CatalogBuild.shared(spark, folder)
+    return sym_ops.filter_symbols(build.inputs.export_symbols, build.darwin_libraries, prefixes).select(
         "library_sha256", "slice", "ordinal", "symbol", "is_defined")
 
 
@@ -310,9 +315,11 @@ def latest_release(spark: SparkSession, folder: str) -> DataFrame:
     return CatalogBuild.shared(spark, folder).latest
 
 
-def mark_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """(name, release_tag, is_latest) of every library row."""
-    return CatalogBuild.shared(spark, folder).flagged_rows.select("name", "release_tag", "is_latest")
+def mark_latest(spark: SparkSession, folder: str, table: str = "libraries") -> DataFrame:
+    """(name, release_tag, is_latest) of every row of a catalogue table other than drivers."""
+    build = CatalogBuild.shared(spark, folder)
+    rows = build.flagged_rows if table == "libraries" else build.table(table)
+    return rows.select("name", "release_tag", "is_latest")
 
 
 def release_span(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relcat.operators.explore import rank_by
+from relcat.operators.positions import rank_by
 
 
 def previous_releases(releases: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from relcat.operators.positions import quantiles, rank_by
+
 MEBIBYTE = 1048576.0
 
 
@@ -19,9 +21,8 @@ def library_size_profile(libraries: DataFrame, unit: str = "bytes") -> DataFrame
     sizes over all releases, plus the size range of the latest release's libraries.
 
     ``unit`` is 'bytes' or 'MB' (divides by 1,048,576). Repeated rows count. Ordered by
-    median descending, then name. The exact percentile keeps one counter per distinct
-    size of a driver and merges partial counters after the map side, so a driver with
-    many libraries does not hold them all as rows.
+    median descending, then name. The quartiles come from range-sorted counts, so no task
+    holds all sizes of a driver.
     """
     if unit not in ("bytes", "MB"):
         raise ValueError(f"unit must be 'bytes' or 'MB', not {unit!r}")
@@ -29,16 +30,17 @@ def library_size_profile(libraries: DataFrame, unit: str = "bytes") -> DataFrame
     if unit == "MB":
         size = size / F.lit(MEBIBYTE)
     latest = F.when(F.col("is_latest"), size)
-    out = libraries.groupBy("name").agg(
+    ends = libraries.groupBy("name").agg(
         F.min(size).alias("min_size"),
-        F.percentile(size, [0.25, 0.5, 0.75]).alias("_q"),
         F.max(size).alias("max_size"),
         F.min(latest).alias("latest_min"),
         F.max(latest).alias("latest_max"),
     )
-    return out.select(
+    middle = quantiles(libraries.select(F.col("name").alias("_name"), size.alias("_size")), "_name", "_size",
+                       [0.25, 0.5, 0.75])
+    return ends.join(middle, F.col("name").eqNullSafe(F.col("_name")), "left").select(
         "name", "min_size",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+        F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3"),
         "max_size", "latest_min", "latest_max",
     ).orderBy(F.col("median").desc_nulls_last(), F.col("name").asc())
 
@@ -167,21 +169,25 @@ def release_cadence(releases: DataFrame) -> DataFrame:
 
     Releases are ordered by (published_date, release_tag); a gap is the difference of
     consecutive dates in fractional days, so two releases on one instant give 0. The
-    median is the exact continuous percentile of a driver's gaps. The window runs over
-    release rows, one per driver and release key, never over library or symbol rows.
+    median is the exact continuous percentile of a driver's gaps. Releases are numbered in
+    one distributed sort and joined to their predecessor, so a driver's releases never gather
+    in one task.
     """
-    w = Window.partitionBy("name").orderBy("published_date", "release_tag")
     seconds = F.unix_micros("published_date") / F.lit(1_000_000.0)
-    gaps = releases.select(
-        "name", "published_date", "release_tag",
-        ((seconds - F.lag(seconds).over(w)) / F.lit(86400.0)).alias("gap_days"))
+    ranked = rank_by(releases.select("name", "published_date", "release_tag"),
+                     [F.col("name").asc(), F.col("published_date").asc(), F.col("release_tag").asc()])
+    before = ranked.select("name", (F.col("rank") + 1).alias("rank"), seconds.alias("_before"))
+    gaps = ranked.join(before, ["name", "rank"], "left").withColumn(
+        "gap_days", (seconds - F.col("_before")) / F.lit(86400.0))
     last = F.max_by(F.col("gap_days"), F.struct("published_date", "release_tag"))
+    median = quantiles(gaps, "name", "gap_days", [0.5]).select("name", F.col("quantiles")[0].alias("median_gap_days"))
     return gaps.groupBy("name").agg(
         F.count(F.lit(1)).alias("release_count"),
         F.min("published_date").alias("first_release_date"),
         F.max("published_date").alias("latest_release_date"),
-        F.percentile("gap_days", 0.5).alias("median_gap_days"),
         last.alias("latest_gap_days"),
+    ).join(median, "name", "left").select(
+        "name", "release_count", "first_release_date", "latest_release_date", "median_gap_days", "latest_gap_days",
     ).orderBy(F.col("name").asc())
 
 
@@ -196,7 +202,7 @@ class MissingDriversError(RuntimeError):
 
 def require_no_missing(missing: DataFrame) -> None:
     """Fail a strict run when any configured driver is missing (checked before writing)."""
-    names = [r["name"] for r in missing.limit(20).collect()]
+    names = sorted(r["name"] for r in missing.collect())  # no more than the registry has drivers
     if names:
         raise MissingDriversError(f"drivers missing from the catalogue: {names}")
 

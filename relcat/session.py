@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC calendar days, millisecond Parquet timestamps, AQE for
 # runtime re-planning (broadcast decisions from measured sizes, skew splitting, partition
@@ -76,6 +76,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint directory and continue from the written table."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete an intermediate folder that this run created with :func:`scratch_path`."""
     jvm = spark.sparkContext._jvm

@@ -110,17 +110,25 @@ def union_sources(github: DataFrame, pypi: DataFrame) -> DataFrame:
     return github.select(*ASSET_COLUMNS).unionByName(pypi.select(*ASSET_COLUMNS))
 
 
+def page_status(responses: DataFrame) -> DataFrame:
+    """(name, source_id, parsed) of each latest listing page: whether its body parses."""
+    github = latest_pages(responses, "github").select(
+        "name", "source_id", github_page(F.col("body")).isNotNull().alias("parsed"))
+    pypi = latest_pages(responses, "pypi").select(
+        "name", "source_id", F.from_json("body", schemas.PYPI_PROJECT)["releases"].isNotNull().alias("parsed"))
+    return github.unionByName(pypi)
+
+
+def unparsed_pages(pages: DataFrame) -> DataFrame:
+    """The pages of :func:`page_status` that don't parse, as reject rows."""
+    return pages.where(~F.col("parsed")).select(
+        "name", F.lit("listing").alias("stage"), "source_id", F.lit(None).cast("string").alias("artifact_name"),
+        F.lit("unparsable").alias("reason"))
+
+
 def listing_rejects(responses: DataFrame) -> DataFrame:
     """Latest listing pages whose body does not parse, as reject rows."""
-    gh = latest_pages(responses, "github").where(
-        github_page(F.col("body")).isNull())
-    py = latest_pages(responses, "pypi").where(
-        F.from_json("body", schemas.PYPI_PROJECT).isNull()
-        | F.from_json("body", schemas.PYPI_PROJECT)["releases"].isNull())
-    bad = gh.unionByName(py)
-    return bad.select("name", F.lit("listing").alias("stage"), "source_id",
-                      F.lit(None).cast("string").alias("artifact_name"),
-                      F.lit("unparsable").alias("reason"))
+    return unparsed_pages(page_status(responses))
 
 
 # DuckDB form of github_assets over the raw api_responses table, used to check it.
