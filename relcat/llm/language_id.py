@@ -114,7 +114,7 @@ def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             used = [np.flatnonzero(x) for x in counts]
             yield pa.RecordBatch.from_arrays(
                 [part.column("lang"), pa.array([u.astype(np.uint16).tobytes() for u in used], pa.binary()),
-                 pa.array([np.minimum(x[u], 65535).astype(np.uint16).tobytes() for x, u in zip(counts, used)], pa.binary())],
+                 pa.array([x[u].astype(np.uint32).tobytes() for x, u in zip(counts, used)], pa.binary())],
                 ["lang", "used", "counts"])
 
 
@@ -123,7 +123,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
 
     Document frequencies cover every such row. The weights are fitted on a sample of about
     ``max_rows`` different texts, the same number for each language as far as it has them, so what
-    reaches Spark's driver is bounded: 4 bytes for each feature that a sampled text has.
+    reaches Spark's driver is bounded: 6 bytes for each feature that a sampled text has. Copies of a
+    text are learned from once, and an empty table gives None.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
     copies = rows.groupBy("lang", F.xxhash64("text").alias("text")).agg(F.count(F.lit(1)).alias("n"))
@@ -137,14 +138,14 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
     idf = np.full(FEATURES, np.log(1 + total) + 1)
     for r in frequencies.collect():  # at most FEATURES rows
         idf[r["feature"]] = np.log((1 + total) / (1 + r["n"])) + 1
-    share = rows.sparkSession.createDataFrame(
-        [(k, min(1.0, max_rows / len(sizes) / n)) for k, n in sizes.items()], "lang string, share double")
-    drawn = (rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # A literal map, as a join would bring all texts of a language to one task.
+    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max_rows / len(sizes) / n))))
+    drawn = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
              .select("text", "lang").distinct().mapInArrow(_sample_counts, "lang string, used binary, counts binary"))
     sample = []
     for r in sorted(drawn.collect(), key=lambda r: (r["lang"], r["used"], r["counts"])):
         counts = np.zeros(FEATURES, np.int64)
-        counts[np.frombuffer(r["used"], np.uint16)] = np.frombuffer(r["counts"], np.uint16)
+        counts[np.frombuffer(r["used"], np.uint16)] = np.frombuffer(r["counts"], np.uint32)
         sample.append((*tfidf(counts, idf), languages.index(r["lang"])))
     return fit(sample, len(languages), idf, languages) if sample else None
 
@@ -154,7 +155,7 @@ def predict(documents: DataFrame, model: Model | None, text_col: str = "text",
     """Add the predicted language of each whole text and its calibrated probability.
 
     A text that is null or has no letter gets the language ``und`` with score 0; so does every
-    text if there is no model. All columns of ``documents`` stay; columns that already have the
+    text if there is no model. Repeated rows each get their result. All columns of ``documents`` stay; columns that already have the
     names of the two new ones are replaced.
     """
 

@@ -11,6 +11,7 @@ trained on the resulting probabilities then decides each span.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -43,22 +44,69 @@ CONTEXT = ("(?i)(?:password|passwd|pwd|secret|token|api.?key|access.?key|credent
 CONTEXT_LENGTH = 24
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, n: total + n)
+
+
+def _blocks(items: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of each block of a non-empty array, cut into blocks of the square root of its size."""
+    width = _width(items)
+    return F.transform(F.sequence(F.lit(1), F.size(items), width), lambda at: use(F.slice(items, at, width)))
+
+
+def _width(items: Column) -> Column:
+    return F.ceil(F.sqrt(F.size(items))).cast("int")
+
+
 def spans(text: Column, pattern: str) -> Column:
-    """Array of (start, end, match), in code points, of the leftmost matches that don't overlap."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    empty = F.expr("cast(array() as array<struct<start: bigint, end: bigint, match: string>>)")
+    """Array of (start, end, match, before), in code points, of the leftmost matches that don't overlap.
+
+    ``before`` is the text just before the match, back to the start of the previous one at most.
+
+    A match starts after all gaps and matches before it. Their lengths are summed by blocks, so a text with
+    very many matches takes little longer for each.
+    """
+    empty = F.expr("cast(array() as array<struct<start: bigint, end: bigint, match: string, before: string>>)")
+
+    def located(pairs: Column, steps: Column, sums: Column) -> Column:
+        def place(pair: Column, i: Column) -> Column:
+            block = F.floor(i / _width(steps)).cast("int")
+            inside = F.slice(steps, block * _width(steps) + 1, i - block * _width(steps))
+            start = _sum(F.slice(sums, F.lit(1), block)) + _sum(inside) + F.char_length(pair["gap"])
+            last = F.when(i > 0, F.get(pairs, i - 1)["match"]).otherwise("")
+            before = F.substring(F.concat(last, pair["gap"]), -CONTEXT_LENGTH, CONTEXT_LENGTH)
+            return _with(start, lambda at: F.struct(at.alias("start"), (at + F.char_length(pair["match"])).alias("end"),
+                                                    pair["match"].alias("match"), before.alias("before")))
+        return F.transform(pairs, place)
+
+    def found(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        pairs = F.zip_with(matches, gaps, lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
+        return _with(pairs, lambda p: _with(
+            F.transform(p, lambda x: (F.char_length(x["gap"]) + F.char_length(x["match"])).cast("long")),
+            lambda steps: _with(_blocks(steps, _sum), lambda sums: located(p, steps, sums))))
+
+    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                 lambda matches: F.when(F.size(matches) > 0, found(matches)).otherwise(empty))
+
+
+def apart(candidates: Column, base: Column) -> Column:
+    """The candidates that overlap no span of ``base``, looked up by blocks of spans."""
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["match"])
-        return F.struct(end.alias("at"), F.array_append(so_far["out"], F.struct(
-            start.alias("start"), end.alias("end"), pair["match"].alias("match"))).alias("out"))
+    def block(some: Column) -> Column:
+        return F.struct(F.array_min(F.transform(some, lambda s: s["start"])).alias("start"),
+                        F.array_max(F.transform(some, lambda s: s["end"])).alias("end"), some.alias("spans"))
 
-    pairs = F.zip_with(matches, F.slice(between, 1, F.size(matches)),
-                       lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
-    located = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("out")), add, lambda x: x["out"])
-    return F.when(F.size(matches) > 0, located).otherwise(empty)
+    free = _with(_blocks(base, lambda some: _with(some, block)), lambda blocks: F.filter(candidates, lambda c: ~F.exists(
+        blocks, lambda b: F.when(overlap(b, c), F.exists(b["spans"], lambda s: overlap(s, c))).otherwise(False))))
+    return F.when((F.size(base) > 0) & (F.size(candidates) > 0), free).otherwise(candidates)
 
 
 def _digits(match: Column) -> Column:
@@ -87,7 +135,7 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
-def _votes(kind: str, text: Column, span: Column) -> list[Column]:
+def _votes(kind: str, span: Column) -> list[Column]:
     """1 for personal data, 0 against, -1 for no opinion: by form, by gazetteer, by context."""
     match = span["match"]
     digits, letters = match.rlike("[0-9]"), match.rlike("[A-Za-z]")
@@ -99,9 +147,7 @@ def _votes(kind: str, text: Column, span: Column) -> list[Column]:
     else:
         form = F.when(match.rlike(r"^\(?[2-9]"), 1).otherwise(0)
     known = F.when(match.rlike(BEGINNINGS), 1).otherwise(-1)
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT_LENGTH, F.lit(0)).cast("int") + 1,
-                         F.least(span["start"], F.lit(CONTEXT_LENGTH)).cast("int"))
-    context = F.when(before.rlike(CONTEXT), 1).otherwise(F.when(form == 0, 0).otherwise(-1))
+    context = F.when(span["before"].rlike(CONTEXT), 1).otherwise(F.when(form == 0, 0).otherwise(-1))
     return [form, known, context]
 
 
@@ -173,15 +219,14 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def candidates(kind: str) -> Column:
         def described(s: Column) -> Column:
-            form, known, context = _votes(kind, text, s)
+            form, known, context = _votes(kind, s)
             return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                             form.alias("form"), known.alias("known"), context.alias("context"))
         return F.transform(spans(text, CANDIDATES[kind]), described)
 
     found = source.select("id", F.concat(*(of_kind(k, spans(text, p)) for k, p in base.items())).alias("base"),
                           F.concat(*map(candidates, CANDIDATES)).alias("candidates"))
-    apart = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    found = cut(found.withColumn("candidates", apart), "personal-data")
+    found = cut(found.withColumn("candidates", apart(F.col("candidates"), F.col("base"))), "personal-data")
 
     # At most 27 vote patterns for each kind.
     counted = (found.select(F.explode("candidates").alias("c")).groupBy("c.kind", "c.form", "c.known", "c.context")

@@ -128,7 +128,7 @@ def test_contaminated_documents(spark):
     texts = [f"{LONG} {item.upper()}. {LONG}", item.replace("item10 ", ""), " ".join(item.split()[:12]), None, "yes", "yes no"]
     items = spark.createDataFrame([(1, item), (2, None), (3, "Yes!"), (4, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.n_shared for r in decontamination.contaminated(table(spark, texts), items, percent=70).collect()}
-    assert got == {(0, 1): 16, (4, 3): 1}
+    assert got == {(0, 1): 16, (4, 3): 1, (5, 3): 1}
 
 
 def test_licence_phrases(spark):
