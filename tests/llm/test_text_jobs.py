@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from relcat.llm import (decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pii,
+from relcat.llm import (decontamination, edits, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pii,
                         token_counts, tool_calls)
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, kept string, n string"
@@ -123,6 +124,36 @@ def test_edit_distance():
         assert (line_dedup.edit_distance(a, b, 2) <= 2) == (plain(a, b) <= 2)
 
 
+def test_edit_distances_of_many_pairs():
+    # Texts are made up for the test.
+    rng = np.random.default_rng(2)
+    a, b = [], []
+    for size in [0, 1, 5, 63, 64, 65, 130, 400] * 30:
+        text = "".join(rng.choice(list("abcdé 字"), size))
+        keep = rng.random(size) < rng.choice([0.7, 0.9, 0.97])
+        a.append(text)
+        b.append("".join(c if k else rng.choice(["", "x", "ab"]) for c, k in zip(text, keep)) + "end" * int(rng.integers(0, 2)))
+    most = np.array([max(len(x), len(y)) // 5 for x, y in zip(a, b)])
+    expected = np.array([line_dedup.edit_distance(x, y) for x, y in zip(a, b)])
+    got = edits.edit_distances(a, b, most)
+    assert ((got == expected) | (np.minimum(got, expected) > most)).all() and 0 < (got <= most).sum() < len(a)
+    assert (line_dedup.similar(a, b, 80) == (expected <= most)).all()
+    assert len(edits.edit_distances([], [], np.zeros(0, np.int64))) == 0
+
+
+def test_many_different_long_pairs_are_compared_quickly():
+    # Lines are made up for the test: pairs that differ in every third letter.
+    rng = np.random.default_rng(3)
+    lines = ["".join(rng.choice(list("abcdefgh "), 450)) for _ in range(5000)]
+    others = ["".join("x" if i % 3 == 0 else c for i, c in enumerate(line)) for line in lines]
+    started = time.process_time()
+    each = [line_dedup.edit_distance(a, b, 90) <= 90 for a, b in zip(lines[:500], others)]
+    alone = (time.process_time() - started) * 10
+    started = time.process_time()
+    assert not line_dedup.similar(lines, others, 80).any() and not any(each)
+    assert time.process_time() - started < alone / 2
+
+
 def test_contaminated_documents(spark):
     item = " ".join(f"item{i}" for i in range(20))
     texts = [f"{LONG} {item.upper()}. {LONG}", item.replace("item10 ", ""), " ".join(item.split()[:12]), None, "yes", "yes no"]
