@@ -22,7 +22,7 @@ from relcat.llm import shingles
 from relcat.llm.tables import cut, discard, hash_map, holds
 
 MOST_WORDS = 5
-CHUNK = 1 << 22  # bytes of text worked on at a time
+CHUNK = 1 << 20  # bytes of text worked on at a time
 UNKNOWN = "und"
 
 _BREAK = np.zeros(256, bool)

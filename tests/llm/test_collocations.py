@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import re
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -79,3 +80,15 @@ def test_scores_beyond_64_bits(spark, monkeypatch, a, n, l, r):
     rows = [("en", 0, "", n), ("en", 1, "x", l), ("en", 1, "y", r), ("en", 2, "x y", a)]
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: spark.createDataFrame(rows, "lang string, size int, phrase string, n long"))
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).first().score == 1000 * a * n // (l * r)
+
+
+def test_memory_does_not_follow_the_length_of_the_text():
+    # Words are made up for the test.
+    text = " ".join(f"w{i * i % 5003}" + "." * (i % 9 == 0) for i in range(1_000_000))
+    batch = pa.RecordBatch.from_arrays([pa.array([text]), pa.array(["en"])], ["text", "lang"])
+    tracemalloc.start()
+    found = sum(sum(part.column("n").to_pylist()) for part in collocations._fingerprints(2, None)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 1_000_000 - 1 - sum(i % 9 == 0 for i in range(999_999))
+    assert peak < 12 * len(text)
