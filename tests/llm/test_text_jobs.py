@@ -97,6 +97,17 @@ def test_line_sketches_do_not_depend_on_neighbours():
     assert len(line_dedup.sketches([])[2]) == 0
 
 
+def test_long_lines_have_the_same_sketch_at_the_end(spark):
+    # Lines are made up for the test.
+    rng = np.random.default_rng(4)
+    lines = ["".join(rng.choice(list("abcdefgh "), 300)).strip() for _ in range(40)]
+    for line in lines:
+        low, high, bands = line_dedup.sketches([line, line])
+        assert low[0] == low[1] and high[0] == high[1] and (bands[0] == bands[1]).all()
+    got = line_dedup.deduplicate_lines(table(spark, lines + lines[::-1]).repartition(40)).where("n_removed = 1").count()
+    assert got == len(lines)
+
+
 def test_lines_with_other_figures_stay(spark):
     texts = ["2021-03-04 | 17\n2019-11-28 | 52", "2021-03-04 | 17", "2020-07-16 | 83"]
     got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(table(spark, texts)).collect()}
