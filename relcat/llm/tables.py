@@ -8,15 +8,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from relcat.llm.shingles import mix
+from relcat.operators.membership import maybe_in
 from relcat.session import remove_own_path, scratch_path
 
 BLOCK = 2048  # most rows of one bucket that meet in one task, on each side
 SMALL = 16  # groups up to this size can be compared many at once
-PLACES = 1 << 24  # bits of the map of ids that ``maybe_in`` broadcasts, 2 MB in all
 BITS_EACH = 64  # size of a map of hashes: bits for each of them
 MOST_BITS = 1 << 30  # its limit, 128 MB; beyond, it lets more other hashes pass
 SPREAD = 64  # tasks that share the rows of a crowded key
@@ -43,25 +43,6 @@ def discard(*tables: DataFrame) -> None:
         remove_own_path(table.sparkSession, _written.pop(table))
 
 
-def maybe_in(df: DataFrame, key: str, ids: DataFrame, name: str = "maybe") -> DataFrame:
-    """Add a boolean column that is true for every row whose ``key`` is in ``ids`` (first column), and for few others.
-
-    A broadcast bitmap of fixed size tells them, so rows that a join would drop needn't be
-    shuffled for it.
-    """
-    def place(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(PLACES))
-
-    bits = (ids.select(place(ids.columns[0]).alias("_place"))
-            .groupBy(F.bitmap_bucket_number("_place").alias("_part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
-    at = F.bitmap_bit_position(place(key))
-    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
-    return (df.join(F.broadcast(bits), F.bitmap_bucket_number(place(key)) == F.col("_part"), "left")
-            .withColumn(name, F.coalesce(is_set, F.lit(False))).drop("_part", "_bits"))
-
-
 def spread_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, crowded: DataFrame) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row per ``key``.
 

@@ -29,6 +29,7 @@ from relcat import schemas
 from relcat.functions import assets
 from relcat.operators import language as lang_ops
 from relcat.operators import links, releases, reports, symbols
+from relcat.operators.membership import maybe_in
 from relcat.plans.catalog import DEFAULT_AS_OF, CatalogBuild, write_catalog
 from relcat.sources import index
 from relcat.sources.tables import Inputs
@@ -107,25 +108,37 @@ class FactStore:
         index.mark_complete(self.spark, batch)
 
     def analysed(self, build: CatalogBuild, name: str, rows: DataFrame, targets: DataFrame,
-                 analyse: Callable[[DataFrame], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+                 analyse: Callable[[DataFrame, DataFrame], dict[str, DataFrame]]) -> dict[str, DataFrame]:
         """The tables that ``analyse`` derives from ``rows``, for each key of ``targets``.
 
         The first column of ``targets`` is the key; results may depend on its other ones.
         Only the rows of keys that are new or have changed are analysed; all other results
-        come from the store. ``name`` is the table that lists what has been analysed.
+        come from the store. ``name`` is the table that lists what has been analysed. ``analyse``
+        gets these rows and the rows of ``targets`` for them.
+
+        Only digests, one row per key, are shuffled to find what to analyse. Stored results
+        are joined to nothing but the keys whose results no longer hold, which are few.
         """
         key, *more = targets.columns
-        current = build._cut(digests(rows.join(targets, key, "left_semi"), key).join(targets, key))
-        todo = current.join(self.read(name, current.schema), current.columns, "left_anti")
-        new = {table: df.join(todo, key) for table, df in analyse(rows.join(todo, key, "left_semi")).items()}
+        digested = digests(rows, key)
+        if build.digests is not None:
+            digested = build.digests[name] = build.digests.get(name) or build._cut(digested)
+        current = digested.join(targets, key)
+        listed = self.read(name, current.schema)
+        both = current.withColumn("_current", F.lit(True)).join(listed.withColumn("_listed", F.lit(True)), current.columns, "full")
+        differing = build._cut(both.where("_current is null or _listed is null"))
+        todo, outdated = (differing.where(side).drop("_current", "_listed") for side in ("_current", "_listed"))
+        outdated = build._cut(outdated)  # mostly empty, which a table of its own lets Spark know
+        changed = maybe_in(rows, key, todo).where("maybe").drop("maybe").join(todo, key, "left_semi")
+        new = {table: df.join(todo, key) for table, df in analyse(changed, todo).items()}
         self.append(**new, **{name: todo})
-        return {table: self.read(table, df.schema).join(current, current.columns, "left_semi").drop("digest", *more)
+        return {table: self.read(table, df.schema).join(outdated, outdated.columns, "left_anti").drop("digest", *more)
                 for table, df in new.items()}
 
 
 def detected_languages(build: CatalogBuild, store: FactStore) -> DataFrame:
     """Language and votes of the build's libraries that have strings and need detection."""
-    return store.analysed(build, "read_strings", build.inputs.binary_strings, build.detection_targets, lambda strings: {
+    return store.analysed(build, "read_strings", build.inputs.binary_strings, build.detection_targets, lambda strings, _: {
         "detected": lang_ops.detect_language(strings, strings)})["detected"]
 
 
@@ -133,17 +146,17 @@ def reuse_facts(build: CatalogBuild, store: FactStore) -> None:
     """Let ``build`` take its facts from ``store``, after analysing what the store lacks."""
     inputs = build.inputs
     opened = build.opened_files.select("artifact_sha256").distinct()
-    build.unpacked = store.analysed(build, "opened", inputs.archive_members, opened, lambda members: {
+    build.unpacked = store.analysed(build, "opened", inputs.archive_members, opened, lambda members, _: {
         "unpacked": releases.unpack_libraries(build.opened_files, members)})["unpacked"]
 
     # Symbol names depend on whether a darwin artifact ships the library.
     libraries = build.unpacked.select("library_sha256").distinct()
     darwin = build.darwin_libraries.distinct().withColumn("darwin", F.lit(True))
     targets = libraries.join(darwin, "library_sha256", "left").fillna(False, ["darwin"])
-    build.verdicts = store.analysed(build, "scanned", inputs.export_symbols, targets, lambda exports: {
-        "verdicts": symbols.numbered_verdicts(symbols.filter_symbols(exports, darwin, build.prefixes))})["verdicts"]
+    build.verdicts = store.analysed(build, "scanned", inputs.export_symbols, targets, lambda exports, some: {
+        "verdicts": symbols.numbered_verdicts(symbols.filter_symbols(exports, some.where("darwin"), build.prefixes))})["verdicts"]
 
-    linked = store.analysed(build, "linked", inputs.link_entries, libraries, lambda entries: dict(
+    linked = store.analysed(build, "linked", inputs.link_entries, libraries, lambda entries, _: dict(
         zip(("checked_links", "slice_rejects"), links.check_slices(entries))))
     build.checked_links = linked["checked_links"], linked["slice_rejects"]
     build.detected = detected_languages(build, store)

@@ -72,6 +72,33 @@ def test_a_stopped_backfill_goes_on(spark, data_dir, tmp_path, monkeypatch):
     assert refresh.backfill_catalog(spark, recent, state).collect() == steps
 
 
+@pytest.fixture
+def few_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stored_facts_are_read_without_a_shuffle(spark, tmp_path, few_broadcasts):
+    build, store = CatalogBuild(spark, str(tmp_path)), refresh.FactStore(spark, str(tmp_path / "facts"))
+    seen = []
+
+    def doubled(rows):
+        def analyse(some, *_):
+            seen.append(some.count())
+            return {"doubled": some.select("key", (F.col("id") * 2).alias("twice"))}
+        return store.analysed(build, "read", rows, rows.select("key").distinct(), analyse)["doubled"]
+
+    rows = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("key"), "id")
+    doubled(rows)
+    again = doubled(rows)
+    assert "hashpartitioning" not in again._jdf.queryExecution().executedPlan().toString()
+    assert again.agg(F.count("key"), F.sum("twice")).first() == (5000, 5000 * 4999)
+    late = rows.where("id >= 10").withColumn("id", F.when(F.col("id") < 13, -1).otherwise(F.col("id")))  # 10 keys left, 3 changed
+    assert doubled(late).agg(F.count("key"), F.sum("twice")).first() == (4990, 5000 * 4999 - 12 * 13 - 6)
+    assert seen == [5000, 0, 3]
+
+
 def response(n, day, body, kind="github", source="github_o_a"):
     text = body if isinstance(body, str) else json.dumps(body)
     return n, "a", source, kind, 1, datetime(2024, 1, day), text
