@@ -213,8 +213,10 @@ def backfill_catalog(spark: SparkSession, folder: str, state_root: str, *, as_of
     inputs, whole = Inputs(spark, folder), CatalogBuild(spark, folder, as_of=as_of)
     year = F.year("modified_at").cast("bigint")
     per_year = inputs.artifact_files.groupBy(year.alias("year")).count().where("year is not null").orderBy("year").collect()  # one row a year
+    whole.scanned_classified = whole._cut(whole.scanned_classified)
     arrivals = whole._cut(_indexable(whole).groupBy("artifact_sha256").agg(F.min(year).alias("year")))
 
+    digested: dict[str, DataFrame] = {}  # of the tables that every step sees whole
     steps, landed, before = [], 0, F.lit(False)
     for this, count in per_year:
         landed += count
@@ -223,6 +225,8 @@ def backfill_catalog(spark: SparkSession, folder: str, state_root: str, *, as_of
             build = CatalogBuild(spark, folder, as_of=as_of, inputs=inputs.with_tables(
                 artifact_files=inputs.artifact_files.where(year <= this)))
             build.sources, build.settings, build.classified_names = whole.sources, whole.settings, whole.classified_names
+            build.scanned_classified = whole.scanned_classified.where(year <= this)
+            build.digests = digested
             reuse_facts(build, store)
             write_catalog(build, catalog_root)
             tables = index.open_index(spark, catalog_root, register_views=False)
