@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relcat.llm import (decontamination, edits, embedding_dedup, language_id, licenses, line_dedup, mixing, near_dedup, pii,
-                        token_counts, tool_calls)
+                        tables, token_counts, tool_calls)
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, kept string, n string"
 LONG = " ".join(f"w{i * i % 977}" for i in range(400))
@@ -89,6 +89,12 @@ def test_near_copies_of_lines_of_any_length_are_found(spark, n_words):
     assert len(alike) > 50 and found <= alike and len(found) >= 0.95 * len(alike)
 
 
+def test_shared_buckets_are_counted_packed(spark):
+    rows = spark.createDataFrame([([1, 2, -3],), ([2, -3],), ([-3, 2**62],), ([],), (None,)], "buckets array<long>")
+    sizes = tables.bucket_sizes(rows.repartition(3)).collect()
+    assert sorted(r.n for r in sizes) == [2, 3]
+
+
 def test_line_sketches_do_not_depend_on_neighbours():
     lines = ["cat", "a much longer line", "é", "cat"]
     together = line_dedup.sketches(lines)
