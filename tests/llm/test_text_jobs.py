@@ -89,6 +89,21 @@ def test_near_copies_of_lines_of_any_length_are_found(spark, n_words):
     assert len(alike) > 50 and found <= alike and len(found) >= 0.95 * len(alike)
 
 
+def test_links_of_crowded_groups_are_found_beside_closer_pairs(spark):
+    # Lines are made up for the test. Those with swapped halves have the same runs of letters, but aren't similar.
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(60)]
+    words[0] = words[19] = words[20] = words[39] = "middle"
+    swapped = [" ".join(words[20:40] + words[:20] + [str(i)]) for i in range(10, 50)]
+    line = words[:40] + ["50"]
+    changed = [line[:at] + words[40 + 4 * i:44 + 4 * i] + line[at + 4:] for i, at in enumerate((3, 12, 24, 33))]
+    lines = [" ".join(line), *swapped, *(" ".join(some) for some in changed)]
+    assert all(5 * line_dedup.edit_distance(lines[0], some) <= len(lines[0]) for some in lines[-4:])
+    assert all(5 * line_dedup.edit_distance(a, b) > len(b) for a in [lines[0], *lines[-4:]] for b in swapped)
+    got = line_dedup.deduplicate_lines(table(spark, lines)).where("n_removed = 0").collect()
+    assert sorted(r.doc_id for r in got) == [0, 1]
+
+
 def test_shared_buckets_are_counted_packed(spark):
     rows = spark.createDataFrame([([1, 2, -3],), ([2, -3],), ([-3, 2**62],), ([],), (None,)], "buckets array<long>")
     sizes = tables.bucket_sizes(rows.repartition(3)).collect()
